@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.dates import compact_date, iso_week, iso_weekday
 from cardrisk.operators import experiments, monitoring, quality, stats
+from cardrisk.plans.sql_fragments import DISTINCT_TXNS_SQL, compact_date_sql
 from cardrisk.sources.tables import read_table
 
 
@@ -90,3 +91,114 @@ def unseen_type_values(spark: SparkSession, folder: str) -> DataFrame:
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate amount quartiles and 99th percentile per transaction type."""
     return monitoring.approx_amount_quantiles(_txns(spark, folder))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+_CD = compact_date_sql("date")
+_SPENDING = f"""
+SELECT *, {_CD} AS day FROM ({DISTINCT_TXNS_SQL}) t
+WHERE type IN ('VYDAJ', 'VYBER') AND amount IS NOT NULL AND {_CD} IS NOT NULL
+"""
+
+STDDEV_COUNT_SQL = """
+SELECT 'amount' AS "column",
+  CASE WHEN count(amount) >= 2 THEN stddev_samp(CAST(amount AS DOUBLE)) ELSE 'NaN'::DOUBLE END AS std,
+  count(amount) AS "count" FROM bank_txns
+UNION ALL
+SELECT 'balance', CASE WHEN count(balance) >= 2 THEN stddev_samp(CAST(balance AS DOUBLE)) ELSE 'NaN'::DOUBLE END,
+  count(balance) FROM bank_txns
+"""
+
+TYPE_FREQUENCIES_SQL = f"""
+SELECT coalesce(type, '_UNK_') AS type, count(*) AS rows, count(*) / sum(count(*)) OVER () AS frequency
+FROM ({DISTINCT_TXNS_SQL}) t GROUP BY 1
+"""
+
+DAILY_SPEND_SQL = f"""
+SELECT avg(CAST(spend AS DOUBLE)) AS average_daily_user_spend, count(*) AS account_days
+FROM (SELECT account_id, date, sum(amount) AS spend FROM ({_SPENDING}) s GROUP BY 1, 2) d
+"""
+
+ACCOUNT_DAILY_SPEND_SQL = f"""
+SELECT account_id, day, sum(amount) AS spend, count(DISTINCT trans_id) AS txns
+FROM ({_SPENDING}) s GROUP BY 1, 2
+"""
+
+PER_ACCOUNT_SPEND_RATIO_SQL = f"""
+WITH per_day AS ({ACCOUNT_DAILY_SPEND_SQL}),
+avg_spend AS (SELECT account_id, avg(CAST(spend AS DOUBLE)) AS avg_daily_spend FROM per_day GROUP BY 1)
+SELECT t.trans_id, t.account_id, t.amount, a.avg_daily_spend, CAST(t.amount AS DOUBLE) / a.avg_daily_spend AS ratio
+FROM ({DISTINCT_TXNS_SQL}) t LEFT JOIN avg_spend a USING (account_id)
+WHERE t.amount IS NOT NULL
+"""
+
+_HASH = """
+(SELECT ((32 + list_sum(list_transform(range(32), lambda i: (32 - i) * CAST(('0x' || substr(h, 2 * i + 1, 2)) AS INTEGER)))) % 65521) * 65536
+        + 1 + list_sum(list_transform(range(32), lambda i: CAST(('0x' || substr(h, 2 * i + 1, 2)) AS INTEGER)))
+ FROM (SELECT sha256(coalesce(CAST(k.account_id AS VARCHAR), 'None')) AS h))
+"""
+
+EXPERIMENT_HASH_SQL = f"""
+SELECT account_id, CAST({_HASH} AS DOUBLE) / 4294967296.0 AS experiment_group_hash
+FROM (SELECT DISTINCT account_id FROM bank_txns) k
+"""
+
+EXPERIMENT_SPLIT_SQL = f"""
+SELECT account_id, experiment_group_hash, CASE WHEN experiment_group_hash < 0.3 THEN 'A' ELSE 'B' END AS group_name
+FROM ({EXPERIMENT_HASH_SQL}) h
+"""
+
+EXPERIMENT_BALANCE_CHECK_SQL = f"""
+WITH s AS ({EXPERIMENT_SPLIT_SQL}), n AS (SELECT count(*) AS total FROM s),
+g AS (
+  SELECT 'A' AS group_name, 0.3 AS target, count(*) FILTER (WHERE group_name = 'A') AS accounts FROM s
+  UNION ALL SELECT 'B', 0.7, count(*) FILTER (WHERE group_name = 'B') FROM s
+  UNION ALL
+  SELECT 'bin_' || b, 0.1, (SELECT count(*) FROM s WHERE floor(experiment_group_hash * 10) = b)
+  FROM range(10) r(b)
+)
+SELECT group_name, accounts, accounts / total AS share, CAST(target AS DOUBLE) AS target,
+  accounts / total - target AS deviation
+FROM g, n
+"""
+
+COMPACT_DATES_SQL = f"""
+SELECT date, {_CD} AS parsed, CAST(isodow({_CD}) AS BIGINT) AS weekday, CAST(week({_CD}) AS BIGINT) AS week
+FROM (SELECT DISTINCT date FROM bank_txns) d
+"""
+
+TOP_ACCOUNTS_BY_VOLUME_SQL = f"""
+WITH per AS (SELECT account_id, count(*) AS txns, coalesce(sum(amount), 0) AS amount
+             FROM ({DISTINCT_TXNS_SQL}) t GROUP BY 1)
+SELECT account_id, CAST(row_number() OVER (ORDER BY txns DESC, account_id) AS INTEGER) AS rank, txns,
+  CAST(amount AS DECIMAL(28, 4)) AS amount, txns / (SELECT sum(txns) FROM per) AS share
+FROM per ORDER BY txns DESC, account_id LIMIT 10
+"""
+
+VALIDATE_BANK_TXNS_SQL = f"""
+WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY trans_id) AS copy_no FROM bank_txns
+)
+SELECT trans_id, account_id, date, type, amount, reasons FROM (
+  SELECT n.*, list_sort(list_filter([
+      CASE WHEN amount IS NULL THEN 'null_amount' END,
+      CASE WHEN amount <= 0 THEN 'non_positive_amount' END,
+      CASE WHEN {_CD} IS NULL THEN 'bad_date' END,
+      CASE WHEN type IS NULL OR type NOT IN ('VYDAJ', 'PRIJEM', 'VYBER') THEN 'unknown_type' END,
+      CASE WHEN NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_id = n.account_id) THEN 'unknown_account' END,
+      CASE WHEN copy_no > 1 THEN 'duplicate' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM numbered n) v
+WHERE len(reasons) > 0
+"""
+
+DUPLICATE_BANK_TXNS_SQL = """
+SELECT trans_id, count(*) AS copies,
+  count(DISTINCT (trans_id, account_id, date, type, operation, amount, balance, k_symbol, bank, account)) = 1
+    AS identical
+FROM bank_txns GROUP BY trans_id HAVING count(*) > 1
+"""
+
+UNSEEN_TYPE_VALUES_SQL = f"""
+SELECT type, count(*) AS rows FROM ({DISTINCT_TXNS_SQL}) t
+WHERE type IS NULL OR type NOT IN ('VYDAJ', 'PRIJEM', 'VYBER') GROUP BY type
+"""

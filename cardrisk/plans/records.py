@@ -11,7 +11,9 @@ from cardrisk.functions.features import REFERENCE_CONSTANTS, FeatureConstants, m
 from cardrisk.functions.features import make_features_reference_parity as parity_features
 from cardrisk.functions.scoring import load_release, model_score
 from cardrisk.operators import flatten, impute, monitoring, quality, reshape, stats
-from cardrisk.schemas import FEATURE_COLUMNS
+from cardrisk.plans.sql_fragments import (DISTINCT_TXNS_SQL, FLATTEN_SQL, compact_date_sql, features_sql,
+                                          issued_date_sql)
+from cardrisk.schemas import FEATURE_COLUMNS, RECORD_COLUMNS
 from cardrisk.session import fresh_path
 from cardrisk.sources import blacklists, delimited
 from cardrisk.sources.protobuf_codec import encode_transactions
@@ -153,3 +155,114 @@ def blacklist_line_audit(spark: SparkSession, folder: str) -> DataFrame:
 def read_blacklists(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct ids of each blacklist."""
     return blacklists.read_blacklists(read_table(spark, folder, "blacklist_lines"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+_BLACKLIST_IDS = """
+SELECT file, line_no, line,
+  CASE WHEN regexp_full_match(regexp_replace(line, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g'), '[+-]?[0-9]+')
+       THEN TRY_CAST(regexp_replace(line, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') AS BIGINT) END AS id
+FROM blacklist_lines
+"""
+
+FLATTEN_TRANSACTIONS_SQL = FLATTEN_SQL
+
+READ_BLACKLISTS_SQL = f"SELECT DISTINCT file AS list, id FROM ({_BLACKLIST_IDS}) b WHERE id IS NOT NULL"
+
+BLACKLIST_VERDICT_SQL = f"""
+WITH r AS ({FLATTEN_SQL}), l AS ({READ_BLACKLISTS_SQL})
+SELECT trans_id, card_id, district_id,
+  (card_id IN (SELECT id FROM l WHERE list = 'cards')) OR (district_id IN (SELECT id FROM l WHERE list = 'districts'))
+    AS blacklist_is_fraud,
+  CASE WHEN card_id IN (SELECT id FROM l WHERE list = 'cards') THEN 'card id ' || CAST(card_id AS VARCHAR)
+       WHEN district_id IN (SELECT id FROM l WHERE list = 'districts') THEN 'district id ' || CAST(district_id AS VARCHAR)
+       ELSE '' END AS blacklist_reason
+FROM r
+"""
+
+BLACKLIST_LINE_AUDIT_SQL = f"""
+WITH b AS ({_BLACKLIST_IDS})
+SELECT file, line_no, line, id,
+  CASE WHEN id IS NULL THEN 'rejected'
+       WHEN EXISTS (SELECT 1 FROM b b2 WHERE b2.file = b.file AND b2.id = b.id AND b2.line_no < b.line_no)
+         THEN 'repeated'
+       ELSE 'accepted' END AS status,
+  CASE WHEN id IS NULL THEN NULL
+       WHEN file = 'cards' THEN id IN (SELECT card_id FROM cards)
+       WHEN file = 'districts' THEN id IN (SELECT a1 FROM districts)
+       ELSE false END AS known
+FROM b
+"""
+
+MAKE_FEATURES_SQL = features_sql()
+MAKE_FEATURES_REFERENCE_PARITY_SQL = features_sql(a4_mean=5924.14, a4_std=9522.73)
+
+SCORE_TRANSACTIONS_SQL = f"""
+WITH m AS (SELECT intercept AS b, weights AS w FROM model_releases WHERE release_id = 1)
+SELECT trans_id, card_id, loan_date, f_date_day_of_week, f_date_week_number, f_type, f_amount,
+  f_amount_to_daily_spend, f_a4, f_card_age,
+  1.0 / (1.0 + exp(-(b + w[1] * f_date_day_of_week + w[2] * f_date_week_number + w[3] * f_type + w[4] * f_amount
+                     + w[5] * f_amount_to_daily_spend + w[6] * f_a4 + w[7] * f_card_age))) AS is_fraud_prediction
+FROM ({MAKE_FEATURES_SQL}) f, m
+"""
+
+IMPUTE_RULES_SQL = f"""
+SELECT trans_id, account_id, date, type, coalesce(operation, 'UNKNOWN') AS operation, amount,
+  CASE WHEN balance < 0 THEN CAST(0 AS DECIMAL(18, 4)) ELSE balance END AS balance,
+  CASE WHEN k_symbol IS NULL OR k_symbol = '' THEN 'NONE' ELSE k_symbol END AS k_symbol,
+  bank, account, district_id, acct_freq, a2, a3, a4, a5, a6, a7, a8, a9, a10, a11,
+  coalesce(a12, CAST(0 AS DECIMAL(18, 4))) AS a12, a13, a14, a15, a16, disp_type, card_id, card_type, card_issued,
+  loan_date, coalesce(loan_amount, 0) AS loan_amount, loan_duration, loan_payments, loan_status
+FROM ({FLATTEN_SQL}) r
+"""
+
+IMPUTE_WITH_STDDEV_SQL = f"""
+WITH r AS ({FLATTEN_SQL}),
+s AS (SELECT stddev_samp(CAST(a4 AS DOUBLE)) AS a4, stddev_samp(CAST(a12 AS DOUBLE)) AS a12,
+             stddev_samp(CAST(a15 AS DOUBLE)) AS a15, stddev_samp(CAST(loan_payments AS DOUBLE)) AS lp FROM r)
+SELECT trans_id, card_id, coalesce(CAST(r.a4 AS DOUBLE), s.a4) AS a4, coalesce(CAST(r.a12 AS DOUBLE), s.a12) AS a12,
+  coalesce(CAST(r.a15 AS DOUBLE), s.a15) AS a15, coalesce(CAST(r.loan_payments AS DOUBLE), s.lp) AS loan_payments
+FROM r, s
+"""
+
+_UNPIVOTED = [c for c in RECORD_COLUMNS if c != "trans_id"]
+UNPIVOT_RECORDS_SQL = f"""
+SELECT trans_id, key, value
+FROM (SELECT trans_id, {', '.join(f'CAST({c} AS VARCHAR) AS {c}' for c in _UNPIVOTED)} FROM ({FLATTEN_SQL}) r) x
+UNPIVOT INCLUDE NULLS (value FOR key IN ({', '.join(_UNPIVOTED)}))
+"""
+
+FIT_FEATURE_SCALERS_SQL = f"""
+WITH r AS ({FLATTEN_SQL}),
+t AS ({DISTINCT_TXNS_SQL}),
+a4 AS (SELECT DISTINCT trans_id, a4 FROM r WHERE a4 IS NOT NULL),
+age AS (SELECT DISTINCT trans_id, card_id,
+               date_diff('day', {issued_date_sql('card_issued')}, {compact_date_sql('date')}) AS age FROM r)
+SELECT 'amount' AS feature, avg(CAST(amount AS DOUBLE)) AS mean, stddev_samp(CAST(amount AS DOUBLE)) AS std,
+  count(amount) AS n FROM t
+UNION ALL SELECT 'a4', avg(CAST(a4 AS DOUBLE)), stddev_samp(CAST(a4 AS DOUBLE)), count(a4) FROM a4
+UNION ALL SELECT 'card_age', avg(CAST(age AS DOUBLE)), stddev_samp(CAST(age AS DOUBLE)), count(age) FROM age
+"""
+
+ORPHAN_TRANSACTIONS_SQL = f"""
+SELECT trans_id, account_id,
+  CASE WHEN account_id NOT IN (SELECT account_id FROM accounts) THEN 'no_account'
+       WHEN account_id NOT IN (SELECT a.account_id FROM accounts a JOIN districts d ON a.district_id = d.a1)
+         THEN 'no_district'
+       ELSE 'no_card' END AS reason
+FROM (SELECT DISTINCT trans_id, account_id FROM bank_txns) t
+WHERE trans_id NOT IN (SELECT trans_id FROM ({FLATTEN_SQL}) r)
+"""
+
+FLATTEN_FANOUT_COUNTS_SQL = f"""
+SELECT trans_id, any_value(account_id) AS account_id, count(*) AS records, count(DISTINCT card_id) AS cards,
+  (SELECT count(*) FROM loans l WHERE l.account_id = any_value(r.account_id)) AS loans
+FROM ({FLATTEN_SQL}) r GROUP BY trans_id
+"""
+
+CARD_ISSUED_AFTER_TXN_SQL = f"""
+SELECT trans_id, card_id, txn_date, issued_date, CAST(date_diff('day', issued_date, txn_date) AS INTEGER) AS card_age_days
+FROM (SELECT trans_id, card_id, {compact_date_sql('date')} AS txn_date, {issued_date_sql('card_issued')} AS issued_date
+      FROM ({FLATTEN_SQL}) r) x
+WHERE issued_date > txn_date
+"""
