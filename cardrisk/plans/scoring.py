@@ -22,8 +22,13 @@ from cardrisk.sources.tables import read_table
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message id; redelivered copies are identical, so any copy serves."""
-    return messages.dropDuplicates(["message_id"])
+    """One row per message id.
+
+    Redelivered copies are identical in every column, so a key-only ``distinct`` over
+    the envelope serves; it plans as a hash aggregate with a map-side combine, where
+    keeping one copy per id would need a sort-based aggregate over the binary payload.
+    """
+    return messages.select("message_id", "publish_time", "payload").distinct()
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
