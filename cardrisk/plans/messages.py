@@ -50,6 +50,12 @@ def log_metric_rows(spark: SparkSession, folder: str) -> DataFrame:
     return logged_metrics(read_table(spark, folder, "metric_messages"))
 
 
+def metric_wide_by_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged metrics pivoted to one row per test run and model, one column per metric name."""
+    metrics = metric_rows(read_table(spark, folder, "metric_messages")).filter(F.col("_error").isNull())
+    return monitoring.metric_wide(metrics)
+
+
 def quarantine(txn_messages: DataFrame, metric_messages: DataFrame) -> DataFrame:
     """Undecodable messages of both logs with the reason and payload size."""
     cols = ["message_id", "publish_time", F.col("_error").alias("reason"), "payload_bytes"]

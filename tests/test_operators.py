@@ -177,3 +177,44 @@ def test_daily_spend_fits(spark):
     assert (fit.average_daily_user_spend, fit.account_days) == (40.0, 1)
     ratio = {r.trans_id: r.ratio for r in stats.per_account_spend_ratio(txns).collect()}
     assert ratio[1] == 0.25 and ratio[4] is None and 2 not in ratio
+
+
+def test_metric_wide_takes_the_latest_value_per_name(spark):
+    from cardrisk.operators.monitoring import WIDE_METRICS, metric_wide
+
+    nan = float("nan")
+    # Made-up metric rows: null keys, NaN, null times, tied times, unknown and upper-case names.
+    rows = [
+        ("m1", "auc", 0.5, "t1", 100, "model", "1"),
+        ("m2", "auc", 0.7, "t1", 200, "model", "1"),
+        ("m3", "auc", 0.9, "t1", None, "model", "1"),
+        ("m4", "precision", 0.1, "t1", 200, "model", "1"),
+        ("m5", "precision", 0.2, "t1", 200, "model", "1"),
+        ("m6", "log_loss", nan, "t1", 5, "model", "1"),
+        ("m7", "AUC", 0.3, "t1", 900, "model", "1"),
+        ("m8", "kappa", 0.3, "t1", 900, "model", "1"),
+        ("m9", "f1", 0.4, "t1", 1, None, None),
+        ("m10", "recall", 0.6, None, 1, "model", "1"),
+        ("m11", "accuracy", 0.8, "t2", None, "model", "2"),
+        ("m12", "accuracy", 0.85, "t2", None, "model", "2"),
+    ]
+    df = spark.createDataFrame(rows, "message_id string, metric string, metric_value double, test_id string, "
+                                     "test_time_epoch bigint, model_name string, version string")
+    got = {(r.test_id, r.model_name, r.version): tuple(r[n] for n in WIDE_METRICS)
+           for r in metric_wide(df).collect()}
+
+    expected = {}
+    for key in {(r[3], r[5], r[6]) for r in rows if r[3] is not None}:
+        cells = []
+        for name in WIDE_METRICS:
+            hits = [r for r in rows if (r[3], r[5], r[6]) == key and r[1] == name]
+            best = max(hits, key=lambda r: (r[4] is not None, r[4] or 0, r[0]), default=None)
+            cells.append(None if best is None else best[2])
+        if any(r[1] in WIDE_METRICS for r in rows if (r[3], r[5], r[6]) == key):
+            expected[key] = tuple(cells)
+
+    assert set(got) == set(expected)
+    for key, cells in expected.items():
+        for g, e in zip(got[key], cells):
+            assert (g is None and e is None) or (math.isnan(e) and math.isnan(g)) or g == e
+    assert got[("t1", "model", "1")][:2] == (0.7, 0.2)
