@@ -35,9 +35,22 @@ def stddev_count(df: DataFrame, columns: Sequence[str] = ("amount", "balance"))
     return wide.selectExpr(f"stack({len(columns)}, {stack}) as (column, std, count)")
 
 
+# The transaction columns the fits read. Rows that share a trans_id are copies, so a
+# distinct over these columns keeps exactly one row per transaction.
+FIT_COLUMNS = ("trans_id", "account_id", "date", "type", "amount")
+
+
+def fit_transactions(bank_txns: DataFrame) -> DataFrame:
+    """One row per transaction with only the columns the fits read."""
+    return bank_txns.select(*FIT_COLUMNS).distinct()
+
+
 def type_frequencies(bank_txns: DataFrame) -> DataFrame:
     """Each stored type's share of the distinct transactions; null is counted as ``_UNK_``."""
-    txns = distinct_transactions(bank_txns)
+    return _type_frequencies(distinct_transactions(bank_txns))
+
+
+def _type_frequencies(txns: DataFrame) -> DataFrame:
     counts = txns.groupBy(F.coalesce(F.col("type"), F.lit(UNKNOWN_TYPE)).alias("type")).agg(
         F.count(F.lit(1)).alias("rows"))
     total = F.sum("rows").over(_whole())
@@ -53,7 +66,11 @@ def _whole():
 
 def spending_rows(bank_txns: DataFrame) -> DataFrame:
     """Distinct transactions that spend: type VYDAJ or VYBER, non-null amount, a date that parses."""
-    return (distinct_transactions(bank_txns)
+    return _spending(distinct_transactions(bank_txns))
+
+
+def _spending(txns: DataFrame) -> DataFrame:
+    return (txns
             .withColumn("day", compact_date(F.col("date")))
             .filter(F.col("type").isin(*SPENDING_TYPES) & F.col("amount").isNotNull() & F.col("day").isNotNull()))
 
@@ -66,7 +83,11 @@ def account_daily_spend(bank_txns: DataFrame) -> DataFrame:
 
 def daily_spend(bank_txns: DataFrame) -> DataFrame:
     """The mean, over active account-days, of the day's total spend; one row."""
-    per_day = spending_rows(bank_txns).groupBy("account_id", "date").agg(F.sum("amount").alias("spend"))
+    return _daily_spend(distinct_transactions(bank_txns))
+
+
+def _daily_spend(txns: DataFrame) -> DataFrame:
+    per_day = _spending(txns).groupBy("account_id", "date").agg(F.sum("amount").alias("spend"))
     return per_day.agg(F.avg(F.col("spend").cast("double")).alias("average_daily_user_spend"),
                        F.count(F.lit(1)).alias("account_days"))
 
@@ -97,17 +118,28 @@ def feature_scalers(bank_txns: DataFrame, accounts: DataFrame, districts: DataFr
     a4 takes one value per transaction that flattens and card age one per
     (transaction, card), so loans are never joined in and the fan-out is never built.
     """
-    txns = distinct_transactions(bank_txns)
+    return _feature_scalers(distinct_transactions(bank_txns), accounts, districts, dispositions, cards)
+
+
+def _feature_scalers(txns: DataFrame, accounts: DataFrame, districts: DataFrame,
+                     dispositions: DataFrame, cards: DataFrame) -> DataFrame:
+    """As :func:`feature_scalers`, over transactions already distinct by trans_id.
+
+    Accounts, districts and cards are unique by id and a card belongs to one account,
+    so the joins give one row per transaction (a4) and per (transaction, card) (card
+    age) with no further distinct. Transactions of accounts without a card do not
+    flatten, so a4 keeps only accounts that hold a card (a semi join).
+    """
     amount = txns.agg(*_mean_std_n(F.col("amount").cast("double"))).withColumn("feature", F.lit("amount"))
-    with_card = (txns.select("trans_id", "account_id", "date")
-                 .join(account_districts(accounts, districts).select("account_id", "a4"), "account_id")
-                 .join(account_cards(dispositions, cards).select("account_id", "card_id", "card_issued"),
-                       "account_id"))
-    a4 = (with_card.filter(F.col("a4").isNotNull()).select("trans_id", "a4").distinct()
+    holders = account_cards(dispositions, cards).select("account_id", "card_id", "card_issued")
+    base = txns.select("trans_id", "account_id", "date")
+    a4 = (base.join(account_districts(accounts, districts).select("account_id", "a4"), "account_id")
+          .join(holders.select("account_id"), "account_id", "left_semi")
           .agg(*_mean_std_n(F.col("a4").cast("double"))).withColumn("feature", F.lit("a4")))
     age = F.datediff(compact_date(F.col("date")), compact_date_prefix(F.col("card_issued"))).cast("double")
-    card_age = (with_card.select("trans_id", "card_id", age.alias("age")).distinct()
-                .agg(*_mean_std_n(F.col("age"))).withColumn("feature", F.lit("card_age")))
+    with_card = base.join(account_districts(accounts, districts).select("account_id"), "account_id").join(
+        holders, "account_id")
+    card_age = with_card.agg(*_mean_std_n(age)).withColumn("feature", F.lit("card_age"))
     return amount.unionByName(a4).unionByName(card_age).select("feature", "mean", "std", "n")
 
 
@@ -115,12 +147,19 @@ def fit_constants(bank_txns: DataFrame, accounts: DataFrame, districts: DataFram
                   dispositions: DataFrame, cards: DataFrame, version: str = "refit") -> FeatureConstants:
     """Fit every feature constant from bank data; fails on a zero or undefined deviation.
 
-    The fitted values are a few dozen numbers, read once to become literals.
+    The fitted values are a few dozen numbers, read once to become literals. The
+    transactions are deduplicated once, on the few columns the fits read, and
+    checkpointed to the shared folder, so the three fits scan that narrow copy instead
+    of each deduplicating the whole export again.
     """
-    freq = {r.type: float(r.frequency) for r in type_frequencies(bank_txns).collect()}
+    from cardrisk.session import shared_dir
+
+    shared_dir(bank_txns.sparkSession)
+    txns = fit_transactions(bank_txns).checkpoint()
+    freq = {r.type: float(r.frequency) for r in _type_frequencies(txns).collect()}
     freq.setdefault(UNKNOWN_TYPE, 0.0)
-    sc = {r.feature: r for r in feature_scalers(bank_txns, accounts, districts, dispositions, cards).collect()}
-    spend = daily_spend(bank_txns).first()
+    sc = {r.feature: r for r in _feature_scalers(txns, accounts, districts, dispositions, cards).collect()}
+    spend = _daily_spend(txns).first()
 
     def stats(name: str) -> Stats:
         r = sc[name]
