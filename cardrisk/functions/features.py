@@ -1,7 +1,7 @@
 """The seven model features as one projection over a table or a stream.
 
 Constants come from a :class:`FeatureConstants` object, either the fitted values the
-scorer has always shipped with (:data:`REFERENCE_CONSTANTS`) or a refit from bank data.
+scorer has always shipped with (:data:`SHIPPED_CONSTANTS`) or a refit from bank data.
 Constants are inlined as literals, so Catalyst folds them and the projection stays in
 whole-stage code generation.
 """
@@ -33,7 +33,7 @@ class FeatureConstants:
     a4: Stats
     card_age: Stats
     average_daily_user_spend: float
-    version: str = field(default="reference")
+    version: str = field(default="shipped")
 
     def check(self) -> "FeatureConstants":
         for name, s in (("amount", self.amount), ("a4", self.a4), ("card_age", self.card_age)):
@@ -49,7 +49,7 @@ class FeatureConstants:
 # The scorer's shipped constants: type frequencies (with _UNK_ for null or unseen
 # types), mean and deviation of amount, district a4 and card age in days, and the
 # average daily spend per user.
-REFERENCE_CONSTANTS = FeatureConstants(
+SHIPPED_CONSTANTS = FeatureConstants(
     type_encoding={"_UNK_": 0.0001, "VYDAJ": 0.6007, "PRIJEM": 0.3834, "VYBER": 0.0157},
     amount=Stats(5924.14, 9522.73),
     a4=Stats(133884.89, 136913.46),
@@ -75,7 +75,7 @@ def standardize(c: Column, stats: Stats) -> Column:
 
 
 def feature_columns(
-    constants: FeatureConstants = REFERENCE_CONSTANTS,
+    constants: FeatureConstants = SHIPPED_CONSTANTS,
     a4_stats: Stats | None = None,
     date: str = "date", type_: str = "type", amount: str = "amount", a4: str = "a4",
     card_issued: str = "card_issued",
@@ -97,12 +97,12 @@ def feature_columns(
     }
 
 
-def make_features(df: DataFrame, constants: FeatureConstants = REFERENCE_CONSTANTS,
+def make_features(df: DataFrame, constants: FeatureConstants = SHIPPED_CONSTANTS,
                   a4_stats: Stats | None = None) -> DataFrame:
     """Append the seven ``f_*`` columns, keeping every input column."""
     return df.withColumns(feature_columns(constants, a4_stats))
 
 
-def make_features_reference_parity(df: DataFrame, constants: FeatureConstants = REFERENCE_CONSTANTS) -> DataFrame:
-    """The features as the original scorer computed them: ``a4`` scaled with the amount statistics."""
+def make_features_legacy_a4(df: DataFrame, constants: FeatureConstants = SHIPPED_CONSTANTS) -> DataFrame:
+    """The features as the scorer first computed them: ``a4`` scaled with the amount statistics."""
     return make_features(df, constants, a4_stats=constants.amount)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.dates import utc_day
-from cardrisk.functions.features import REFERENCE_CONSTANTS, UNKNOWN_TYPE
+from cardrisk.functions.features import SHIPPED_CONSTANTS, UNKNOWN_TYPE
 from cardrisk.operators.experiments import group_of
 from cardrisk.operators.flatten import distinct_transactions
 from cardrisk.operators.stats import nan_stddev
@@ -71,7 +71,7 @@ def type_mix_drift(decoded: DataFrame, expected: dict[str, float] | None = None,
     Types outside the encoding (and null) count as the unknown category; a share below
     ``floor`` is raised to it.
     """
-    p = dict(expected or REFERENCE_CONSTANTS.type_encoding)
+    p = dict(expected or SHIPPED_CONSTANTS.type_encoding)
     known = [k for k in p if k != UNKNOWN_TYPE]
     cat = F.when(F.col("type").isin(*known), F.col("type")).otherwise(F.lit(UNKNOWN_TYPE))
     aggs = [F.count(F.lit(1)).alias("messages")]

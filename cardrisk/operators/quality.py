@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions.dates import compact_date, compact_date_prefix
-from cardrisk.functions.features import REFERENCE_CONSTANTS, UNKNOWN_TYPE
+from cardrisk.functions.features import SHIPPED_CONSTANTS, UNKNOWN_TYPE
 from cardrisk.operators.flatten import TXN_COLUMNS, account_cards, account_districts, distinct_transactions
 
-KNOWN_TYPES = tuple(k for k in REFERENCE_CONSTANTS.type_encoding if k != UNKNOWN_TYPE)
+KNOWN_TYPES = tuple(k for k in SHIPPED_CONSTANTS.type_encoding if k != UNKNOWN_TYPE)
 
 
 def validate_bank_txns(bank_txns: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.functions.features import REFERENCE_CONSTANTS, FeatureConstants, make_features
-from cardrisk.functions.features import make_features_reference_parity as parity_features
+from cardrisk.functions.features import SHIPPED_CONSTANTS, FeatureConstants, make_features
+from cardrisk.functions.features import make_features_legacy_a4 as legacy_a4_features
 from cardrisk.functions.scoring import load_release, model_score
 from cardrisk.operators import flatten, impute, monitoring, quality, reshape, stats
 from cardrisk.plans.sql_fragments import (DISTINCT_TXNS_SQL, FLATTEN_SQL, compact_date_sql, features_sql,
@@ -56,14 +56,14 @@ def publish_transaction_messages(spark: SparkSession, folder: str, log_path: str
 
 
 def make_features_job(spark: SparkSession, folder: str,
-                      constants: FeatureConstants = REFERENCE_CONSTANTS) -> DataFrame:
+                      constants: FeatureConstants = SHIPPED_CONSTANTS) -> DataFrame:
     """The records with the seven model features."""
     return make_features(records(spark, folder), constants)
 
 
-def make_features_reference_parity(spark: SparkSession, folder: str) -> DataFrame:
-    """The records with features as the original scorer computed them (a4 on amount statistics)."""
-    return parity_features(records(spark, folder))
+def make_features_legacy_a4(spark: SparkSession, folder: str) -> DataFrame:
+    """The records with features as the scorer first computed them: a4 scaled with the amount statistics."""
+    return legacy_a4_features(records(spark, folder))
 
 
 def score_transactions(spark: SparkSession, folder: str, release_id: int = 1) -> DataFrame:
@@ -195,7 +195,7 @@ FROM b
 """
 
 MAKE_FEATURES_SQL = features_sql()
-MAKE_FEATURES_REFERENCE_PARITY_SQL = features_sql(a4_mean=5924.14, a4_std=9522.73)
+MAKE_FEATURES_LEGACY_A4_SQL = features_sql(a4_mean=5924.14, a4_std=9522.73)
 
 SCORE_TRANSACTIONS_SQL = f"""
 WITH m AS (SELECT intercept AS b, weights AS w FROM model_releases WHERE release_id = 1)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.functions.features import REFERENCE_CONSTANTS, FeatureConstants, make_features
+from cardrisk.functions.features import SHIPPED_CONSTANTS, FeatureConstants, make_features
 from cardrisk.functions.scoring import LogisticModel, load_release, model_score
 from cardrisk.operators.experiments import assign_hash
 from cardrisk.schemas import RESULT_SCHEMA, SCORED_SCHEMA
@@ -49,7 +49,7 @@ def undecodable(decoded: DataFrame) -> DataFrame:
 
 
 def score_records(records: DataFrame, lists: DataFrame, model: LogisticModel,
-                  constants: FeatureConstants = REFERENCE_CONSTANTS, hash_key: str = "account_id") -> DataFrame:
+                  constants: FeatureConstants = SHIPPED_CONSTANTS, hash_key: str = "account_id") -> DataFrame:
     """Blacklist verdict, experiment hash, features and score for decoded records."""
     flagged = blacklist_verdict(records, lists)
     hashed = assign_hash(flagged, hash_key)
@@ -67,7 +67,7 @@ def to_result_rows(scored: DataFrame, keep_keys: bool = True) -> DataFrame:
 
 
 def score_messages(messages: DataFrame, blacklist_lines: DataFrame, releases: DataFrame, release_id: int = 1,
-                   constants: FeatureConstants = REFERENCE_CONSTANTS, hash_key: str = "account_id") -> DataFrame:
+                   constants: FeatureConstants = SHIPPED_CONSTANTS, hash_key: str = "account_id") -> DataFrame:
     """Scored result rows (with ``message_id`` and ``publish_time``) of every decodable message."""
     model = load_release(releases, release_id)
     records = decodable(decoded_messages(messages))
@@ -86,7 +86,7 @@ def append_results(scored: DataFrame, table: str) -> None:
 
 def run_scoring_batch(spark: SparkSession, messages: DataFrame, blacklist_lines: DataFrame, releases: DataFrame,
                       result_table: str, quarantine_table: str | None = None, release_id: int = 1,
-                      constants: FeatureConstants = REFERENCE_CONSTANTS, tag: str | None = None) -> None:
+                      constants: FeatureConstants = SHIPPED_CONSTANTS, tag: str | None = None) -> None:
     """Score the whole message log once into ``result_table``; safe to rerun.
 
     Rows of message ids already in the table are replaced, never duplicated. The

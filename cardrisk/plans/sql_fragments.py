@@ -43,7 +43,7 @@ JOIN cards c ON c.disp_id = p.disp_id
 LEFT JOIN loans l ON l.account_id = t.account_id
 """
 
-# The shipped feature constants, as in cardrisk.functions.features.REFERENCE_CONSTANTS.
+# The shipped feature constants, as in cardrisk.functions.features.SHIPPED_CONSTANTS.
 FEATURES_SQL_TEMPLATE = """
 SELECT f.*,
   CAST(isodow(d) AS BIGINT) AS f_date_day_of_week,

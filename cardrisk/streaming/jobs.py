@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardrisk.functions.features import REFERENCE_CONSTANTS, FeatureConstants, make_features
+from cardrisk.functions.features import SHIPPED_CONSTANTS, FeatureConstants, make_features
 from cardrisk.functions.scoring import column_model_score, load_release
 from cardrisk.operators import evaluation, models, monitoring
 from cardrisk.operators.experiments import assign_hash, group_of
@@ -74,7 +74,7 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict, table: str | None = No
 def score_transaction_stream(spark: SparkSession, log_path: str, blacklist_lines: DataFrame, releases: DataFrame,
                              result_table: str, checkpoint: str, quarantine_table: str | None = None,
                              glob: str | None = None, release_id: int = 1,
-                             constants: FeatureConstants = REFERENCE_CONSTANTS, hash_key: str = "account_id",
+                             constants: FeatureConstants = SHIPPED_CONSTANTS, hash_key: str = "account_id",
                              trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Score the transaction log as it arrives and append result rows to ``result_table``.
 
@@ -174,7 +174,7 @@ def metric_stream_latest(spark: SparkSession, log_path: str, latest_table: str,
 
 def model_hot_reload_stream(spark: SparkSession, log_path: str, registry: Callable[[], DataFrame], output_path: str,
                             checkpoint: str, glob: str | None = None, seconds: int = WINDOW_SECONDS,
-                            constants: FeatureConstants = REFERENCE_CONSTANTS,
+                            constants: FeatureConstants = SHIPPED_CONSTANTS,
                             trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Score each message with its group's release current at its window start, reloading the registry.
 

@@ -37,7 +37,7 @@ def _blacklists(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _constants(spark: SparkSession, args: argparse.Namespace):
     if not args.constants:
-        return jobs.REFERENCE_CONSTANTS
+        return jobs.SHIPPED_CONSTANTS
     from cardrisk.plans.records import load_constants
 
     return load_constants(spark, args.constants)

@@ -37,9 +37,9 @@ def test_refit_equals_the_single_fits(spark, data_dir, name):
 def test_constants_refuse_a_zero_deviation():
     from dataclasses import replace
 
-    from cardrisk.functions.features import REFERENCE_CONSTANTS
+    from cardrisk.functions.features import SHIPPED_CONSTANTS
 
     with pytest.raises(ValueError):
-        replace(REFERENCE_CONSTANTS, amount=Stats(1.0, 0.0)).check()
+        replace(SHIPPED_CONSTANTS, amount=Stats(1.0, 0.0)).check()
     with pytest.raises(ValueError):
-        replace(REFERENCE_CONSTANTS, card_age=Stats(1.0, float("nan"))).check()
+        replace(SHIPPED_CONSTANTS, card_age=Stats(1.0, float("nan"))).check()

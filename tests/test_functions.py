@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.functions.dates import compact_date, compact_date_prefix, epoch_to_iso, iso_week, iso_weekday, utc_day
-from cardrisk.functions.features import REFERENCE_CONSTANTS, make_features, make_features_reference_parity
+from cardrisk.functions.features import SHIPPED_CONSTANTS, make_features, make_features_legacy_a4
 from cardrisk.functions.hashing import unit_interval_hash
 from cardrisk.functions.scoring import LogisticModel, model_score
 
@@ -45,7 +45,7 @@ def test_hash_matches_zlib_on_many_keys(spark):
 
 
 def test_hash_repeatable_and_in_unit_interval(spark):
-    # The reference test: one fixed string hashes into [0, 1], the same way every time.
+    # One fixed string hashes into [0, 1], the same way every time.
     df = spark.createDataFrame([("2019-12-31T23:59:59",)] * 20, "s string")
     values = {r.h for r in df.select(unit_interval_hash(F.col("s")).alias("h")).collect()}
     assert len(values) == 1 and 0.0 <= values.pop() < 1.0
@@ -103,7 +103,7 @@ def test_feature_row_matches_hand_calculation(spark):
     assert r.f_amount_to_daily_spend == pytest.approx(0.1302005348637972, rel=1e-15)
     assert r.f_a4 == pytest.approx(-0.2474912985180567, rel=1e-15)
     assert r.f_card_age == pytest.approx(0.11819701858088218, rel=1e-15)
-    assert make_features_reference_parity(df).first().f_a4 == pytest.approx(9.879085094295439, rel=1e-15)
+    assert make_features_legacy_a4(df).first().f_a4 == pytest.approx(9.879085094295439, rel=1e-15)
 
 
 def test_feature_nulls_and_unseen_types(spark):
@@ -128,5 +128,5 @@ def test_logistic_score_and_null_feature(spark):
     assert rows[1].p is None
 
 
-def test_reference_constants_are_valid():
-    assert REFERENCE_CONSTANTS.check() is REFERENCE_CONSTANTS
+def test_shipped_constants_are_valid():
+    assert SHIPPED_CONSTANTS.check() is SHIPPED_CONSTANTS

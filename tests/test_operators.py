@@ -17,7 +17,7 @@ from cardrisk.sources.blacklists import audit_lines, blacklist_verdict, read_bla
 D = decimal.Decimal
 
 
-# The reference's four imputation cases.
+# The four imputation cases: null, empty text, zero and negative.
 @pytest.mark.parametrize("schema,value,rule,expected", [
     ("mykey string", None, Rule("mykey", "imputed"), "imputed"),
     ("mykey string", "", Rule("mykey", "imputed", on_nulls=False, on_empty=True), "imputed"),
@@ -45,7 +45,7 @@ def test_impute_edge_values(spark):
         impute(df, [Rule("s", 3)])
 
 
-def test_unpivot_reference_cases(spark):
+def test_unpivot_basic_cases(spark):
     one = spark.createDataFrame([(1, "a")], "id bigint, col_1 string")
     assert [tuple(r) for r in unpivot_records(one, "id").collect()] == [(1, "col_1", "a")]
     two = spark.createDataFrame([(1, "a", "aa")], "id bigint, col_1 string, col_2 string")

@@ -28,8 +28,8 @@ CASES = {
     "blacklist_verdict": (records.blacklist_verdict, records.BLACKLIST_VERDICT_SQL),
     "blacklist_line_audit": (records.blacklist_line_audit, records.BLACKLIST_LINE_AUDIT_SQL),
     "make_features": (records.make_features_job, records.MAKE_FEATURES_SQL),
-    "make_features_reference_parity": (records.make_features_reference_parity,
-                                       records.MAKE_FEATURES_REFERENCE_PARITY_SQL),
+    "make_features_reference_parity": (records.make_features_legacy_a4,
+                                       records.MAKE_FEATURES_LEGACY_A4_SQL),
     "score_transactions": (records.score_transactions, records.SCORE_TRANSACTIONS_SQL),
     "impute_rules": (records.impute_rules, records.IMPUTE_RULES_SQL),
     "impute_with_stddev": (records.impute_with_stddev, records.IMPUTE_WITH_STDDEV_SQL),
