@@ -33,11 +33,17 @@ def fill_ground_truth(spark: SparkSession, folder: str, result_table: str | None
 
 
 def upsert_ground_truth(spark: SparkSession, result_table: str, filled: DataFrame) -> None:
-    """Set ``is_fraud`` of the result table's rows from ``filled`` (message_id, is_fraud)."""
+    """Set ``is_fraud`` of the result table's rows from ``filled`` (message_id, is_fraud).
+
+    Only rows whose label changes are upserted, so a key-bucketed result table has
+    just the buckets holding newly labelled messages rewritten.
+    """
     require_table(spark, result_table)
     current = spark.table(result_table)
     truth = filled.select("message_id", F.col("is_fraud").alias("_truth"))
-    updated = current.join(truth, "message_id").withColumn("is_fraud", F.col("_truth")).drop("_truth")
+    updated = (current.join(truth, "message_id")
+               .filter(~F.col("is_fraud").eqNullSafe(F.col("_truth")))
+               .withColumn("is_fraud", F.col("_truth")).drop("_truth"))
     upsert_by_key(updated, result_table, ["message_id"])
 
 

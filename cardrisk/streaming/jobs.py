@@ -35,7 +35,7 @@ from cardrisk.plans.scoring import score_records, to_result_rows
 from cardrisk.schemas import ENVELOPE_SCHEMA, FRAUD_REPORT_SCHEMA, METRIC_TABLE_SCHEMA
 from cardrisk.sources.blacklists import read_blacklists
 from cardrisk.sources.protobuf_codec import decode_transactions
-from cardrisk.sources.sinks import conform, require_table, upsert_by_key
+from cardrisk.sources.sinks import conform_to_table, require_table, upsert_by_key
 
 AVAILABLE_NOW = {"availableNow": True}
 WINDOW_SECONDS = 60
@@ -82,7 +82,7 @@ def score_transaction_stream(spark: SparkSession, log_path: str, blacklist_lines
     blacklists are read and cached once when the query starts; each micro-batch
     joins the cached lists. Undecodable payloads go to ``quarantine_table``.
     """
-    schema = require_table(spark, result_table)
+    require_table(spark, result_table)
     if quarantine_table:
         require_table(spark, quarantine_table)
     model = load_release(releases, release_id)
@@ -91,12 +91,13 @@ def score_transaction_stream(spark: SparkSession, log_path: str, blacklist_lines
     decoded = _decoded_stream(read_log_stream(spark, log_path, glob))
     ok = decoded.filter(F.col("_error").isNull()).drop("_error")
     scored = to_result_rows(score_records(ok, lists, model, constants, hash_key))
-    queries = [_start(conform(scored, schema, ("trans_id",)), f"{checkpoint}/results", trigger, result_table)]
+    queries = [_start(conform_to_table(scored, result_table, ("trans_id",)), f"{checkpoint}/results", trigger,
+                      result_table)]
     if quarantine_table:
         bad = decoded.filter(F.col("_error").isNotNull()).select(
             F.lit("transactions").alias("log"), "message_id", "publish_time", F.col("_error").alias("reason"),
             "payload_bytes")
-        queries.append(_start(conform(bad, spark.table(quarantine_table).schema), f"{checkpoint}/quarantine",
+        queries.append(_start(conform_to_table(bad, quarantine_table), f"{checkpoint}/quarantine",
                               trigger, quarantine_table))
     return queries
 
@@ -105,15 +106,15 @@ def log_metric_stream(spark: SparkSession, log_path: str, metrics_table: str, ch
                       quarantine_table: str | None = None, glob: str | None = None,
                       trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Decode evaluation metrics as they arrive and append them to ``metrics_table``."""
-    schema = require_table(spark, metrics_table)
+    require_table(spark, metrics_table)
     rows = metric_rows(read_log_stream(spark, log_path, glob))
     ok = rows.filter(F.col("_error").isNull()).select(*METRIC_TABLE_SCHEMA.fieldNames())
-    queries = [_start(conform(ok, schema), f"{checkpoint}/metrics", trigger, metrics_table)]
+    queries = [_start(conform_to_table(ok, metrics_table), f"{checkpoint}/metrics", trigger, metrics_table)]
     if quarantine_table:
         bad = rows.filter(F.col("_error").isNotNull()).select(
             F.lit("metrics").alias("log"), "message_id", "publish_time", F.col("_error").alias("reason"),
             "payload_bytes")
-        queries.append(_start(conform(bad, spark.table(quarantine_table).schema), f"{checkpoint}/quarantine",
+        queries.append(_start(conform_to_table(bad, quarantine_table), f"{checkpoint}/quarantine",
                               trigger, quarantine_table))
     return queries
 
