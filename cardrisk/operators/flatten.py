@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.operators.joins import bounded_broadcast
+from cardrisk.operators.numbering import number_rows
 from cardrisk.schemas import RECORD_COLUMNS
 
 TXN_COLUMNS = ["trans_id", "account_id", "date", "type", "operation", "amount", "balance",
@@ -82,40 +83,22 @@ def sort_records(records: DataFrame) -> DataFrame:
 # Largest quota taken as a top-k; each task keeps up to this many rows in memory.
 TOP_K_ROWS = 100_000
 
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
-
 
 def backfill_quota(records: DataFrame, n: int = 4) -> DataFrame:
     """The first ``n`` records by trans_id, card_id and loan_date (nulls first).
 
     A small quota is planned as a top-k. A large one would make every task buffer
     ``n`` rows (or, past Spark's fallback, funnel them through one task), so it is
-    taken from a range-partitioned sort instead: rows are numbered within their
-    sorted partition, the per-partition counts (one row per partition) give each
-    partition its offset, and a row is kept when its offset plus number is below
-    ``n``. The numbered sort is checkpointed so both passes see the same order.
+    taken from a range-partitioned sort instead: the sorted rows are numbered by
+    partition offsets (:func:`number_rows`) and those numbered up to ``n`` are kept.
     """
     n = int(n)
     order = [F.col("trans_id").asc_nulls_first(), F.col("card_id").asc_nulls_first(),
              F.col("loan_date").asc_nulls_first()]
     if n <= TOP_K_ROWS:
         return records.orderBy(*order).limit(max(n, 0))
-    columns = records.columns
-    ranked = (records.orderBy(*order)
-              .withColumn("_row_id", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_row_id", _ROW_BITS))
-              .checkpoint())
-    counts = sorted((r["_part"], r["count"]) for r in ranked.groupBy("_part").count().collect())
-    offsets, total = [], 0
-    for part, count in counts:
-        offsets.append((part, total))
-        total += count
-    spark = records.sparkSession
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part bigint, _offset bigint")
-    in_part = F.col("_row_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return (ranked.join(F.broadcast(offset_df), "_part")
-            .where(F.col("_offset") + in_part < F.lit(n))
-            .select(*columns))
+    numbered = number_rows(records.orderBy(*order), "_rank")
+    return numbered.where(F.col("_rank") <= F.lit(n)).drop("_rank")
 
 
 def write_sorted_records(records: DataFrame, path: str) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.operators.joins import bounded_broadcast
+from cardrisk.operators.numbering import number_rows
 
 CARD_LIST = "cards"
 DISTRICT_LIST = "districts"
@@ -26,10 +27,13 @@ def parse_line_id(line: F.Column) -> F.Column:
 
 
 def read_blacklist_text(spark: SparkSession, path: str, list_name: str) -> DataFrame:
-    """Read one blacklist text file into ``file, line_no, line`` rows (line numbers from 1)."""
+    """Read one blacklist text file into ``file, line_no, line`` rows (line numbers from 1).
+
+    The text source reads a file split by split in order, so numbering rows in
+    partition order gives file line numbers.
+    """
     lines = spark.read.text(path).select(F.col("value").alias("line"))
-    numbered = lines.rdd.zipWithIndex().map(lambda r: (list_name, r[1] + 1, r[0].line))
-    return spark.createDataFrame(numbered, "file string, line_no bigint, line string")
+    return number_rows(lines, "line_no").select(F.lit(list_name).alias("file"), "line_no", "line")
 
 
 def parse_blacklist_lines(lines: DataFrame) -> DataFrame:

@@ -218,3 +218,21 @@ def test_metric_wide_takes_the_latest_value_per_name(spark):
         for g, e in zip(got[key], cells):
             assert (g is None and e is None) or (math.isnan(e) and math.isnan(g)) or g == e
     assert got[("t1", "model", "1")][:2] == (0.7, 0.2)
+
+
+def test_blacklist_text_lines_keep_their_numbers_across_splits(spark, tmp_path):
+    from cardrisk.sources.blacklists import read_blacklist_text
+
+    # Made-up list: ids, blanks, padding and junk lines, long enough to be read in several splits.
+    lines = [str(i) if i % 7 else ("  n/a " if i % 2 else "") for i in range(20_000)]
+    path = tmp_path / "cards.txt"
+    path.write_text("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        df = read_blacklist_text(spark, str(path), "cards")
+        got = sorted((r.line_no, r.line) for r in df.collect())
+        assert df.rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == [(i + 1, line) for i, line in enumerate(lines)]
