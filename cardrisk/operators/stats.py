@@ -16,6 +16,8 @@ from cardrisk.functions.features import UNKNOWN_TYPE, FeatureConstants, Stats
 from cardrisk.operators.flatten import account_cards, account_districts, distinct_transactions
 
 NAN = float("nan")
+# Most transaction types a fitted frequency encoding may hold; it becomes a literal map.
+MAX_TYPE_CATEGORIES = 10_000
 SPENDING_TYPES = ("VYDAJ", "VYBER")
 
 
@@ -156,7 +158,11 @@ def fit_constants(bank_txns: DataFrame, accounts: DataFrame, districts: DataFram
 
     shared_dir(bank_txns.sparkSession)
     txns = fit_transactions(bank_txns).checkpoint()
-    freq = {r.type: float(r.frequency) for r in _type_frequencies(txns).collect()}
+    rows = _type_frequencies(txns).limit(MAX_TYPE_CATEGORIES + 1).collect()
+    if len(rows) > MAX_TYPE_CATEGORIES:
+        raise ValueError(f"more than {MAX_TYPE_CATEGORIES} transaction types; a frequency encoding "
+                         "inlined as literals does not fit")
+    freq = {r.type: float(r.frequency) for r in rows}
     freq.setdefault(UNKNOWN_TYPE, 0.0)
     sc = {r.feature: r for r in _feature_scalers(txns, accounts, districts, dispositions, cards).collect()}
     spend = _daily_spend(txns).first()
