@@ -50,10 +50,14 @@ def log_loss_term(p: Column, y: Column) -> Column:
 
 
 def exact_auc(df: DataFrame, groups: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
-    """Exact ROC AUC per group (ties count one half); null when a class is empty."""
+    """Exact ROC AUC per group (ties count one half); null when a class is empty.
+
+    Rows with a null score or label take no part.
+    """
     groups = list(groups)
     spark = df.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    df = df.filter(F.col(score).isNotNull() & F.col(label).isNotNull())
     per_score = df.groupBy(*groups, score).agg(
         F.count(F.when(F.col(label), 1)).alias("_pos"), F.count(F.when(~F.col(label), 1)).alias("_neg"))
     # Checkpointed (to the shared checkpoint folder) so every use sees the same range partitions.
