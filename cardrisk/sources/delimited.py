@@ -75,11 +75,16 @@ METRIC_REPORT_COLUMNS = ["metric", "metric_value", "test_id", "test_time", "mode
 
 
 def read_metric_reports_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headered tab-separated metric report file, every field as text."""
+    """Read a headered tab-separated metric report file, every field as text.
+
+    The reader turns an empty unquoted field into null whatever ``nullValue`` says, so
+    nulls become ``''`` again: report fields are text and never null.
+    """
     opts = {"header": "true", "sep": "\t", "nullValue": _UNUSED_NULL, "emptyValue": "", "quote": "\u0000",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     schema = T.StructType([T.StructField(c, T.StringType()) for c in METRIC_REPORT_COLUMNS])
-    return spark.read.options(**opts).schema(schema).csv(path)
+    raw = spark.read.options(**opts).schema(schema).csv(path)
+    return raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in METRIC_REPORT_COLUMNS])
 
 
 def type_metric_reports(reports: DataFrame) -> DataFrame:

@@ -144,3 +144,21 @@ def test_metric_round_trip_and_float32(spark):
 def test_decodable_drops_quarantined(spark):
     df = decoded_messages(envelope(spark, [bytes.fromhex("0801"), b"", bytes.fromhex("08")]))
     assert [r.trans_id for r in decodable(df).collect()] == [1]
+
+
+@pytest.mark.parametrize("table", ["sf0.001", "odd"])
+def test_metric_report_tsv_reads_back_every_field_as_sent(spark, data_dir, table, tmp_path):
+    import os
+
+    from cardrisk.sources.delimited import METRIC_REPORT_COLUMNS, read_metric_reports_tsv, type_metric_reports
+
+    rows = [tuple(r) for r in spark.read.parquet(os.path.join(data_dir, table, "metric_reports.parquet"))
+            .select(*METRIC_REPORT_COLUMNS).collect()]
+    path = tmp_path / "reports.tsv"
+    path.write_text("\t".join(METRIC_REPORT_COLUMNS) + "\n" + "".join("\t".join(r) + "\n" for r in rows))
+    back = read_metric_reports_tsv(spark, str(path))
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+    direct = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in METRIC_REPORT_COLUMNS))
+    typed = sorted(map(repr, type_metric_reports(back).collect()))
+    assert typed == sorted(map(repr, type_metric_reports(direct).collect()))
