@@ -88,25 +88,26 @@ def _decode_batches(name: str, passthrough: Sequence[str], payload_col: str):
         import pyarrow
         from google.protobuf.message import DecodeError
 
-        cls = build()
-        index = {f: i for i, (f, _) in enumerate(fields)}
+        # One message object per task: parsing clears it first. Field numbers run
+        # 1..n in column order, so a field's number locates its column.
+        m = build()()
+        parse, initialized, present = m.ParseFromString, m.IsInitialized, m.ListFields
         for batch in batches:
             payloads = batch.column(payload_col).to_pylist()
             n = len(payloads)
             cols: list[list] = [[None] * n for _ in fields]
             errors: list[str | None] = [None] * n
             for row, data in enumerate(payloads):
-                m = cls()
                 try:
-                    m.ParseFromString(data or b"")
+                    parse(data or b"")
                 except DecodeError:
                     errors[row] = malformed
                     continue
-                if not m.IsInitialized():
+                if not initialized():
                     errors[row] = missing
                     continue
-                for fd, value in m.ListFields():
-                    cols[index[fd.name]][row] = value
+                for fd, value in present():
+                    cols[fd.number - 1][row] = value
             arrays = [batch.column(c) for c in passthrough]
             arrays += [pyarrow.array(values, type=t) for values, t in zip(cols, arrow_types)]
             arrays.append(pyarrow.array(errors, type=pyarrow.string()))
