@@ -148,3 +148,71 @@ def metric_wide(metrics: DataFrame, names: Sequence[str] = WIDE_METRICS,
                       F.when(F.col("metric") == name, rank)).alias(name) for name in names]
     return (metrics.filter(F.col("test_id").isNotNull() & F.col("metric").isin(*names))
             .groupBy("test_id", "model_name", "version").agg(*cells))
+
+
+# Model features whose daily distribution is compared with the baseline. The spend ratio
+# is left out: it is linear in the amount, so its bins and PSI equal f_amount's.
+DRIFT_FEATURES: tuple[str, ...] = ("f_amount", "f_a4", "f_card_age", "f_date_day_of_week")
+DRIFT_BINS = 10
+
+
+def bin_edges(baseline: DataFrame, features: Sequence[str] = DRIFT_FEATURES,
+              bins: int = DRIFT_BINS) -> dict[str, list[float]]:
+    """Per feature, the distinct approximate quantile cut points that split the baseline into ``bins``.
+
+    One aggregate pass; at most ``bins - 1`` numbers per feature reach the driver.
+    """
+    qs = [i / bins for i in range(1, bins)]
+    row = baseline.agg(*[F.percentile_approx(F.col(f).cast("double"), qs, QUANTILE_ACCURACY).alias(f)
+                         for f in features]).first()
+    return {f: sorted(set(row[f] or [])) for f in features}
+
+
+def _bin_rows(df: DataFrame, edges: dict[str, list[float]], keep: Sequence[str] = ()) -> DataFrame:
+    """One (``keep``..., feature, bin) row per non-null feature value; bin = number of edges <= value."""
+    items = []
+    for f, cuts in edges.items():
+        x = F.col(f).cast("double")
+        b = F.lit(0)
+        for c in cuts:
+            b = b + F.when(x >= F.lit(c), 1).otherwise(0)
+        items.append(F.struct(F.lit(f).alias("feature"), F.when(x.isNotNull(), b).alias("bin")))
+    long = df.select(*keep, F.explode(F.array(*items)).alias("_fb"))
+    return long.select(*keep, "_fb.feature", "_fb.bin").filter(F.col("bin").isNotNull())
+
+
+def binned_shares(baseline: DataFrame, edges: dict[str, list[float]]) -> dict[str, list[float]]:
+    """Per feature, each bin's share of the baseline's non-null values (features x bins numbers)."""
+    counts = _bin_rows(baseline, edges).groupBy("feature", "bin").count().collect()
+    totals: dict[str, int] = {}
+    for r in counts:
+        totals[r.feature] = totals.get(r.feature, 0) + r["count"]
+    shares = {f: [0.0] * (len(cuts) + 1) for f, cuts in edges.items()}
+    for r in counts:
+        shares[r.feature][r.bin] = r["count"] / totals[r.feature]
+    return shares
+
+
+def numeric_drift(featured: DataFrame, edges: dict[str, list[float]], expected: dict[str, list[float]],
+                  floor: float = 0.0001, limit: float = 0.2) -> DataFrame:
+    """Daily population stability index of each feature's binned distribution against ``expected``.
+
+    Per UTC publish day and feature: n non-null values, psi = sum over bins of
+    (q - p) * ln(q / p), with both shares raised to ``floor`` when smaller, and drifted
+    when psi exceeds ``limit``. One grouped aggregate with a column per bin.
+    """
+    width = max(len(s) for s in expected.values())
+    rows = _bin_rows(featured.withColumn("day", utc_day(F.col("publish_time"))), edges, keep=["day"])
+    aggs = [F.count(F.lit(1)).alias("n")] + [F.count(F.when(F.col("bin") == i, 1)).alias(f"c{i}")
+                                            for i in range(width)]
+    per = rows.groupBy("day", "feature").agg(*aggs)
+    psi = F.lit(0.0)
+    for i in range(width):
+        p = F.lit(floor)
+        for f, shares in expected.items():
+            if i < len(shares):
+                p = F.when(F.col("feature") == f, F.lit(max(shares[i], floor))).otherwise(p)
+        q = F.greatest(F.col(f"c{i}") / F.col("n"), F.lit(floor))
+        psi = psi + (q - p) * F.log(q / p)
+    return per.select("day", "feature", F.col("n").cast("bigint"), psi.alias("psi")).withColumn(
+        "drifted", F.col("psi") > F.lit(limit))

@@ -10,8 +10,10 @@ from cardrisk.functions.scoring import LogisticModel, load_release, model_score
 from cardrisk.operators import evaluation, models, monitoring
 from cardrisk.operators.experiments import assign_hash, group_of
 from cardrisk.plans.messages import decode_transaction_messages
+from cardrisk.plans.records import records
 from cardrisk.plans.scoring import score_messages_job
 from cardrisk.schemas import FEATURE_COLUMNS
+from cardrisk.session import shared_dir
 from cardrisk.sources.sinks import require_table, upsert_by_key
 from cardrisk.sources.tables import read_table
 
@@ -187,3 +189,16 @@ def district_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
     truth = evaluation.fill_ground_truth(scored.select("message_id", "trans_id"), labels(spark, folder))
     labelled = scored.join(truth.select("message_id", "is_fraud"), "message_id", "left")
     return monitoring.district_risk_profile(labelled)
+
+
+def numeric_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily drift (PSI) of the continuous features of the message stream against the bank records.
+
+    The baseline is the flattened records with the same features, the population the
+    messages are published from; its feature columns are checkpointed once so the
+    cut points and the baseline shares come from two cheap passes over that copy.
+    """
+    shared_dir(spark)
+    baseline = make_features(records(spark, folder)).select(*monitoring.DRIFT_FEATURES).checkpoint()
+    edges = monitoring.bin_edges(baseline)
+    return monitoring.numeric_drift(featured_messages(spark, folder), edges, monitoring.binned_shares(baseline, edges))
