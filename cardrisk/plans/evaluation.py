@@ -9,11 +9,11 @@ from cardrisk.functions.features import make_features
 from cardrisk.functions.scoring import LogisticModel, load_release, model_score
 from cardrisk.operators import evaluation, models, monitoring
 from cardrisk.operators.experiments import assign_hash, group_of
-from cardrisk.plans.messages import decode_transaction_messages
+from cardrisk.plans.messages import decode_transaction_messages, publish_metrics
 from cardrisk.plans.records import records
 from cardrisk.plans.scoring import score_messages_job
 from cardrisk.schemas import FEATURE_COLUMNS
-from cardrisk.session import shared_dir
+from cardrisk.session import fresh_path, shared_dir
 from cardrisk.sources.sinks import require_table, upsert_by_key
 from cardrisk.sources.tables import read_table
 
@@ -100,21 +100,34 @@ def score_by_experiment_group(spark: SparkSession, folder: str, release_a: int =
     return scored.select("message_id", "trans_id", "account_id", "group_name", "release_id", "is_fraud_prediction")
 
 
-def online_evaluation_metrics(spark: SparkSession, folder: str, cut: float = 0.5) -> DataFrame:
-    """Evaluation metrics per experiment group and release, as rows for the metric log."""
+def online_evaluation_metrics(spark: SparkSession, folder: str, cut: float = 0.5,
+                              log_path: str | None = None) -> DataFrame:
+    """Evaluation metrics per experiment group and release, published to the metric log.
+
+    Each row is also sent as a Metric message to the log at ``log_path`` (a new log
+    below the shared folder without it). The few metric rows are checkpointed first,
+    so the published and the returned rows are the same computation.
+    """
     by_group = score_by_experiment_group(spark, folder)
     truth = evaluation.fill_ground_truth(by_group.select("message_id", "trans_id"), labels(spark, folder))
     kept = (by_group.join(truth.select("message_id", F.col("is_fraud").alias("label")), "message_id")
             .filter(F.col("label").isNotNull() & F.col("is_fraud_prediction").isNotNull()))
     metrics = evaluation.online_metrics(kept, ["group_name", "release_id"], "is_fraud_prediction", "label", cut)
-    return metrics.withColumn("mode", F.lit("online"))
+    shared_dir(spark)
+    metrics = metrics.withColumn("mode", F.lit("online")).checkpoint()
+    publish_metrics(online_metric_messages(metrics, read_table(spark, folder, "model_releases")),
+                    log_path or fresh_path(spark, "metric-message-log"))
+    return metrics
 
 
 def online_metric_messages(metrics: DataFrame, releases: DataFrame) -> DataFrame:
-    """Online metric rows in the Metric message layout, ready for :func:`publish_metrics`."""
+    """Online metric rows in the Metric message layout, ready for :func:`publish_metrics`.
+
+    The value is a required float on the wire, so an undefined metric (null) is sent as NaN.
+    """
     rel = releases.select("release_id", "model_name", "version", F.col("uri").alias("model_uri"))
     return metrics.join(F.broadcast(rel), "release_id", "left").select(
-        "metric", "metric_value",
+        "metric", F.coalesce(F.col("metric_value"), F.lit(float("nan"))).alias("metric_value"),
         F.concat(F.lit("online-"), F.col("group_name"), F.lit("-"), F.col("release_id").cast("string")).alias("test_id"),
         F.unix_seconds(F.current_timestamp()).alias("test_time"), "mode", "version", "model_name", "model_uri")
 

@@ -93,3 +93,44 @@ def test_district_risk_profile(spark, scored):
             len(rs), sum(1 for r in rs if r.blacklist_is_fraud), labelled, frauds)
         assert _close(g.fraud_rate, frauds / labelled if labelled else None)
         assert g.district_name in {r.a2 for r in rs}
+
+
+def test_online_metrics_match_counts_and_reach_the_metric_log(spark, scored):
+    import struct
+
+    from cardrisk.plans.messages import metric_rows
+    from cardrisk.session import fresh_path
+    from test_evaluation import _brute_auc
+
+    folder, _, _ = scored
+    truth = {r.message_id: r.is_fraud for r in evaluation.fill_ground_truth(spark, folder).collect()}
+    groups = defaultdict(list)
+    for r in evaluation.score_by_experiment_group(spark, folder).collect():
+        y = truth.get(r.message_id)
+        if y is not None and r.is_fraud_prediction is not None:
+            groups[(r.group_name, r.release_id)].append((r.is_fraud_prediction, y))
+
+    log = fresh_path(spark, "metric-log")
+    got = {(r.group_name, r.release_id, r.metric): r.metric_value
+           for r in evaluation.online_evaluation_metrics(spark, folder, log_path=log).collect()}
+    assert {k[:2] for k in got} == set(groups)
+    for key, rows in groups.items():
+        tp = sum(1 for p, y in rows if p >= 0.5 and y)
+        fp = sum(1 for p, y in rows if p >= 0.5 and not y)
+        fn = sum(1 for p, y in rows if p < 0.5 and y)
+        tn = len(rows) - tp - fp - fn
+        want = {"precision": tp / (tp + fp) if tp + fp else None, "recall": tp / (tp + fn) if tp + fn else None,
+                "accuracy": (tp + tn) / len(rows), "auc": _brute_auc(rows),
+                "positives": float(tp + fn), "rows": float(len(rows))}
+        for metric, value in want.items():
+            assert _close(got[(*key, metric)], value), (key, metric)
+
+    published = metric_rows(spark.read.parquet(log)).collect()
+    assert len(published) == len(got) and all(r._error is None for r in published)
+    for r in published:
+        group, release = r.test_id.split("-")[1], int(r.test_id.split("-")[2])
+        value = got[(group, release, r.metric)]
+        if value is None:
+            assert math.isnan(r.metric_value)
+        else:
+            assert r.metric_value == struct.unpack("f", struct.pack("f", value))[0]
