@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cardrisk.functions.dates import compact_date, iso_week, iso_weekday
 from cardrisk.operators import experiments, monitoring, quality, stats
 from cardrisk.plans.sql_fragments import DISTINCT_TXNS_SQL, compact_date_sql
+from cardrisk.sources.sinks import append_to_table
 from cardrisk.sources.tables import read_table
 
 
@@ -78,6 +79,14 @@ def validate_bank_txns(spark: SparkSession, folder: str) -> DataFrame:
     return quality.validate_bank_txns(_txns(spark, folder), read_table(spark, folder, "accounts"))
 
 
+def quarantine_bank_txns(spark: SparkSession, folder: str, quarantine_table: str) -> DataFrame:
+    """Append the failing bank rows, with their reasons, to an existing quarantine table
+    and return the rows that pass every check (one per transaction), unchanged."""
+    accounts = read_table(spark, folder, "accounts")
+    append_to_table(quality.validate_bank_txns(_txns(spark, folder), accounts), quarantine_table)
+    return quality.passing_bank_txns(_txns(spark, folder), accounts)
+
+
 def duplicate_bank_txns(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction ids stored more than once and whether the copies agree."""
     return quality.duplicate_bank_txns(_txns(spark, folder))

@@ -115,10 +115,17 @@ def rejected_metric_reports(reports: DataFrame) -> DataFrame:
         *reports.columns, F.col("_reject").alias("reason"))
 
 
-def publish_metric_reports(spark: SparkSession, folder: str, log_path: str | None = None) -> DataFrame:
-    """Type the raw metric report rows, encode each as a Metric and append it to a metric log."""
+def publish_metric_reports(spark: SparkSession, folder: str, log_path: str | None = None,
+                           rejects_path: str | None = None) -> DataFrame:
+    """Type the raw metric report rows, encode each as a Metric and append it to a metric log.
+
+    Rows that do not parse are appended, with the reason, to a Parquet report at
+    ``rejects_path``; both folders default to new ones below the shared folder.
+    """
     reports = read_table(spark, folder, "metric_reports")
     typed = typed_metric_reports(reports)
     publish_metrics(typed, log_path or fresh_path(spark, "metric-message-log"))
+    rejected_metric_reports(reports).write.mode("append").parquet(
+        rejects_path or fresh_path(spark, "metric-report-rejects"))
     return encode_metrics(typed, ("metric", "metric_value", "test_time")).select(
         "metric", "metric_value", "test_time", "payload")

@@ -152,9 +152,15 @@ def blacklist_line_audit(spark: SparkSession, folder: str) -> DataFrame:
                                   read_table(spark, folder, "districts"))
 
 
-def read_blacklists(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct ids of each blacklist."""
-    return blacklists.read_blacklists(read_table(spark, folder, "blacklist_lines"))
+def read_blacklists(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
+    """Distinct ids of each blacklist; rejected lines are reported with file and line number.
+
+    The report is a Parquet folder of ``file, line_no, line`` rows appended at
+    ``rejects_path`` (a new folder below the shared folder without it).
+    """
+    lines = read_table(spark, folder, "blacklist_lines")
+    blacklists.rejected_lines(lines).write.mode("append").parquet(rejects_path or fresh_path(spark, "blacklist-rejects"))
+    return blacklists.read_blacklists(lines)
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what each job returns.

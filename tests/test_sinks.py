@@ -95,3 +95,49 @@ def test_ground_truth_lands_in_a_bucketed_result_table(spark, small):
     assert len(rows) == scored == len(filled)
     assert {r.message_id: r.is_fraud for r in rows} == filled
     assert any(v is not None for v in filled.values())
+
+
+def test_bank_quarantine_splits_failing_and_passing_rows(spark, data_dir):
+    import os
+
+    from cardrisk.plans import bank
+
+    folder = os.path.join(data_dir, "odd")
+    schema = T.StructType([T.StructField("trans_id", T.LongType()), T.StructField("account_id", T.LongType()),
+                           T.StructField("date", T.LongType()), T.StructField("type", T.StringType()),
+                           T.StructField("amount", T.DecimalType(18, 4)),
+                           T.StructField("reasons", T.ArrayType(T.StringType()))])
+    table = f"bank_quarantine_{uuid.uuid4().hex[:8]}"
+    create_table(spark, table, schema, fresh_path(spark, "bank-quarantine"))
+    passing = bank.quarantine_bank_txns(spark, folder, table).collect()
+
+    spark.catalog.refreshTable(table)
+    stored = sorted(map(repr, spark.table(table).collect()))
+    assert stored and stored == sorted(map(repr, bank.validate_bank_txns(spark, folder).collect()))
+    failing_ids = {r.trans_id for r in spark.table(table).collect() if r.reasons != ["duplicate"]}
+    passing_ids = [r.trans_id for r in passing]
+    assert len(passing_ids) == len(set(passing_ids)) and not failing_ids & set(passing_ids)
+    total_ids = {r.trans_id for r in spark.read.parquet(os.path.join(folder, "bank_txns.parquet")).collect()}
+    assert set(passing_ids) | failing_ids == total_ids
+
+
+def test_rejected_blacklist_lines_and_metric_reports_are_reported(spark, data_dir):
+    import os
+
+    from cardrisk.plans import messages, records
+    from cardrisk.sources.blacklists import rejected_lines
+    from cardrisk.sources.tables import read_table
+
+    folder = os.path.join(data_dir, "odd")
+    rejects = fresh_path(spark, "rejects")
+    records.read_blacklists(spark, folder, rejects_path=rejects).collect()
+    want = sorted(map(tuple, rejected_lines(read_table(spark, folder, "blacklist_lines")).collect()))
+    assert want and sorted(map(tuple, spark.read.parquet(rejects).collect())) == want
+
+    log, bad = fresh_path(spark, "log"), fresh_path(spark, "bad")
+    published = messages.publish_metric_reports(spark, folder, log_path=log, rejects_path=bad).count()
+    reports = read_table(spark, folder, "metric_reports").count()
+    reported = spark.read.parquet(bad).collect()
+    assert reported and published + len(reported) == reports
+    assert all(r.reason in ("empty_metric", "bad_metric_value", "bad_test_time") for r in reported)
+    assert spark.read.parquet(log).count() == published
