@@ -129,3 +129,23 @@ def publish_metric_reports(spark: SparkSession, folder: str, log_path: str | Non
         rejects_path or fresh_path(spark, "metric-report-rejects"))
     return encode_metrics(typed, ("metric", "metric_value", "test_time")).select(
         "metric", "metric_value", "test_time", "payload")
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+
+DEDUPE_REDELIVERED_MESSAGES_SQL = """
+SELECT 'transactions' AS log, message_id, any_value(publish_time) AS publish_time,
+       any_value(payload) AS payload, count(*) AS copies
+FROM txn_messages GROUP BY message_id
+UNION ALL
+SELECT 'metrics' AS log, message_id, any_value(publish_time) AS publish_time,
+       any_value(payload) AS payload, count(*) AS copies
+FROM metric_messages GROUP BY message_id
+"""
+
+MESSAGE_TUMBLING_WINDOWS_SQL = """
+SELECT message_id, publish_time,
+       make_timestamp(CAST(floor(epoch_us(publish_time) / 60000000) AS BIGINT) * 60000000) AS window_start,
+       make_timestamp(CAST(floor(epoch_us(publish_time) / 60000000) AS BIGINT) * 60000000 + 60000000) AS window_end
+FROM (SELECT message_id, any_value(publish_time) AS publish_time FROM txn_messages GROUP BY message_id)
+"""

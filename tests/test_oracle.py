@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from cardrisk.plans import bank, records
+from cardrisk.plans import bank, messages, records
 from oracle import compare, duck
 
 CASES = {
@@ -39,6 +39,8 @@ CASES = {
     "flatten_fanout_counts": (records.flatten_fanout_counts, records.FLATTEN_FANOUT_COUNTS_SQL),
     "card_issued_after_txn": (records.card_issued_after_txn, records.CARD_ISSUED_AFTER_TXN_SQL),
     "transactions_csv_roundtrip": (records.transactions_csv_roundtrip, records.FLATTEN_TRANSACTIONS_SQL),
+    "dedupe_redelivered_messages": (messages.dedupe_redelivered_messages, messages.DEDUPE_REDELIVERED_MESSAGES_SQL),
+    "message_tumbling_windows": (messages.message_tumbling_windows, messages.MESSAGE_TUMBLING_WINDOWS_SQL),
 }
 
 
