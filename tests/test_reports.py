@@ -134,3 +134,24 @@ def test_online_metrics_match_counts_and_reach_the_metric_log(spark, scored):
             assert math.isnan(r.metric_value)
         else:
             assert r.metric_value == struct.unpack("f", struct.pack("f", value))[0]
+
+
+def test_each_group_is_scored_by_its_own_release(spark, scored):
+    from pyspark.sql import functions as F
+
+    from cardrisk.functions.scoring import load_release, model_score
+    from cardrisk.sources.tables import read_table
+
+    folder, _, _ = scored
+    releases = read_table(spark, folder, "model_releases")
+    featured = evaluation.featured_messages(spark, folder)
+    want = {}
+    for group, rid in (("A", 1), ("B", 2)):
+        part = featured.filter((F.col("experiment_group_hash") < 0.3) == (group == "A"))
+        for r in part.select("message_id", model_score(load_release(releases, rid)).alias("p")).collect():
+            want[r.message_id] = (group, rid, r.p)
+    got = {r.message_id: (r.group_name, r.release_id, r.is_fraud_prediction)
+           for r in evaluation.score_by_experiment_group(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for mid, (g, rid, p) in want.items():
+        assert got[mid][:2] == (g, rid) and _close(got[mid][2], p)
