@@ -32,9 +32,13 @@ def decode_transaction_messages_wire_defaults(spark: SparkSession, folder: str)
     return wire_defaults(decode_transaction_messages(spark, folder))
 
 
-def metric_rows(metric_messages: DataFrame) -> DataFrame:
-    """Decode distinct metric messages; ``test_time`` as UTC ISO text, ``_error`` on undecodable ones."""
-    sized = distinct_messages(metric_messages).withColumn("payload_bytes", F.length("payload").cast("bigint"))
+def metric_rows(metric_messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Decode distinct metric messages; ``test_time`` as UTC ISO text, ``_error`` on undecodable ones.
+
+    ``dedupe=False`` takes messages that are already one row per id (a deduplicated stream).
+    """
+    unique = distinct_messages(metric_messages) if dedupe else metric_messages
+    sized = unique.withColumn("payload_bytes", F.length("payload").cast("bigint"))
     decoded = decode_metrics(sized, ("message_id", "publish_time", "payload_bytes"))
     return decoded.withColumns({"test_time_epoch": F.col("test_time"),
                                 "test_time": epoch_to_iso(F.col("test_time"))})

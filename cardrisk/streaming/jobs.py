@@ -1,7 +1,8 @@
 """Structured Streaming jobs over the message logs and the fraud reports.
 
 Every job reads a log folder as a stream, deduplicates redeliveries by message id in
-the state store (no watermark, so late messages are never dropped), and reuses the
+the state store (by default with no watermark, so late messages are never dropped;
+``late_horizon`` bounds the state instead, see :func:`deduplicated`), and reuses the
 batch operators unchanged. Sinks are exactly-once across restarts:
 
 * appends go through ``toTable`` into an existing Parquet table, whose file sink
@@ -55,8 +56,22 @@ def read_log_stream(spark: SparkSession, path: str, glob: str | None = None, sch
     return reader.parquet(path)
 
 
-def _decoded_stream(stream: DataFrame) -> DataFrame:
-    sized = stream.dropDuplicates(["message_id"]).withColumn("payload_bytes", F.length("payload").cast("bigint"))
+def deduplicated(stream: DataFrame, late_horizon: str | None = None) -> DataFrame:
+    """One row per message id of a log stream.
+
+    Without ``late_horizon`` every id stays in the state store, so a message is kept
+    however late it arrives and state grows with the number of messages. With a
+    horizon (e.g. ``"7 days"``) the stream is watermarked on ``publish_time``: ids
+    leave the state once the watermark passes them, keeping state bounded, and
+    messages published longer than the horizon before the newest one are dropped.
+    """
+    if late_horizon:
+        return stream.withWatermark("publish_time", late_horizon).dropDuplicatesWithinWatermark(["message_id"])
+    return stream.dropDuplicates(["message_id"])
+
+
+def _decoded_stream(stream: DataFrame, late_horizon: str | None = None) -> DataFrame:
+    sized = deduplicated(stream, late_horizon).withColumn("payload_bytes", F.length("payload").cast("bigint"))
     return decode_transactions(sized, ("message_id", "publish_time", "payload_bytes"))
 
 
@@ -75,7 +90,7 @@ def score_transaction_stream(spark: SparkSession, log_path: str, blacklist_lines
                              result_table: str, checkpoint: str, quarantine_table: str | None = None,
                              glob: str | None = None, release_id: int = 1,
                              constants: FeatureConstants = SHIPPED_CONSTANTS, hash_key: str = "account_id",
-                             trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+                             trigger: dict = AVAILABLE_NOW, late_horizon: str | None = None) -> list[StreamingQuery]:
     """Score the transaction log as it arrives and append result rows to ``result_table``.
 
     The result table must exist; rows are conformed to its columns by name. The
@@ -88,7 +103,7 @@ def score_transaction_stream(spark: SparkSession, log_path: str, blacklist_lines
     model = load_release(releases, release_id)
     lists = read_blacklists(blacklist_lines).persist()
     lists.count()
-    decoded = _decoded_stream(read_log_stream(spark, log_path, glob))
+    decoded = _decoded_stream(read_log_stream(spark, log_path, glob), late_horizon)
     ok = decoded.filter(F.col("_error").isNull()).drop("_error")
     scored = to_result_rows(score_records(ok, lists, model, constants, hash_key))
     queries = [_start(conform_to_table(scored, result_table, ("trans_id",)), f"{checkpoint}/results", trigger,
@@ -104,10 +119,10 @@ def score_transaction_stream(spark: SparkSession, log_path: str, blacklist_lines
 
 def log_metric_stream(spark: SparkSession, log_path: str, metrics_table: str, checkpoint: str,
                       quarantine_table: str | None = None, glob: str | None = None,
-                      trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+                      trigger: dict = AVAILABLE_NOW, late_horizon: str | None = None) -> list[StreamingQuery]:
     """Decode evaluation metrics as they arrive and append them to ``metrics_table``."""
     require_table(spark, metrics_table)
-    rows = metric_rows(read_log_stream(spark, log_path, glob))
+    rows = metric_rows(deduplicated(read_log_stream(spark, log_path, glob), late_horizon), dedupe=False)
     ok = rows.filter(F.col("_error").isNull()).select(*METRIC_TABLE_SCHEMA.fieldNames())
     queries = [_start(conform_to_table(ok, metrics_table), f"{checkpoint}/metrics", trigger, metrics_table)]
     if quarantine_table:
@@ -128,7 +143,7 @@ def _upsert_batches(table: str, keys: list[str]) -> Callable[[DataFrame, int], N
 def windowed_message_counts_stream(spark: SparkSession, log_path: str, blacklist_lines: DataFrame,
                                    releases: DataFrame, counts_table: str, checkpoint: str,
                                    glob: str | None = None, release_id: int = 1, seconds: int = WINDOW_SECONDS,
-                                   trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+                                   trigger: dict = AVAILABLE_NOW, late_horizon: str | None = None) -> StreamingQuery:
     """Per publish-time window: scored messages, blacklist hits and mean score, kept current by key.
 
     There is no watermark, so a late message updates its own window's row.
@@ -137,7 +152,7 @@ def windowed_message_counts_stream(spark: SparkSession, log_path: str, blacklist
     model = load_release(releases, release_id)
     lists = read_blacklists(blacklist_lines).persist()
     lists.count()
-    decoded = _decoded_stream(read_log_stream(spark, log_path, glob))
+    decoded = _decoded_stream(read_log_stream(spark, log_path, glob), late_horizon)
     scored = score_records(decoded.filter(F.col("_error").isNull()).drop("_error"), lists, model)
     counts = monitoring.windowed_counts(scored, seconds)
     return _start(counts, checkpoint, trigger, batch=_upsert_batches(counts_table, ["window_start"]), mode="update")
@@ -159,10 +174,12 @@ def fraud_report_stream_merge(spark: SparkSession, reports_path: str, label_tabl
 
 
 def metric_stream_latest(spark: SparkSession, log_path: str, latest_table: str, checkpoint: str,
-                         glob: str | None = None, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+                         glob: str | None = None, trigger: dict = AVAILABLE_NOW,
+                         late_horizon: str | None = None) -> StreamingQuery:
     """The latest value of each metric per model name and version, updated in place."""
     require_table(spark, latest_table)
-    rows = metric_rows(read_log_stream(spark, log_path, glob)).filter(F.col("_error").isNull())
+    rows = metric_rows(deduplicated(read_log_stream(spark, log_path, glob), late_horizon), dedupe=False).filter(
+        F.col("_error").isNull())
     latest = F.max(F.struct(F.col("test_time_epoch"), F.col("message_id"), F.col("metric_value"),
                             F.col("test_id"), F.col("test_time")))
     agg = rows.groupBy("model_name", "version", "metric").agg(latest.alias("_l"), F.count(F.lit(1)).alias("messages"))
@@ -176,7 +193,7 @@ def metric_stream_latest(spark: SparkSession, log_path: str, latest_table: str,
 def model_hot_reload_stream(spark: SparkSession, log_path: str, registry: Callable[[], DataFrame], output_path: str,
                             checkpoint: str, glob: str | None = None, seconds: int = WINDOW_SECONDS,
                             constants: FeatureConstants = SHIPPED_CONSTANTS,
-                            trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+                            trigger: dict = AVAILABLE_NOW, late_horizon: str | None = None) -> StreamingQuery:
     """Score each message with its group's release current at its window start, reloading the registry.
 
     ``registry`` returns the registry as it is now; it is called once per micro-batch,
@@ -184,7 +201,7 @@ def model_hot_reload_stream(spark: SparkSession, log_path: str, registry: Callab
     batch used is stored under the checkpoint by batch id, so a replayed batch scores
     with the same releases; its output folder is overwritten, never appended twice.
     """
-    decoded = _decoded_stream(read_log_stream(spark, log_path, glob))
+    decoded = _decoded_stream(read_log_stream(spark, log_path, glob), late_horizon)
     msgs = make_features(assign_hash(decoded.filter(F.col("_error").isNull()).drop("_error")), constants)
     w = F.window("publish_time", f"{int(seconds)} seconds")
     prepared = msgs.select("message_id", "publish_time", "trans_id", w.start.alias("window_start"),

@@ -47,18 +47,19 @@ def _score_transactions(spark, args, trigger, checkpoint):
     return jobs.score_transaction_stream(
         spark, args.source, _blacklists(spark, args), spark.read.parquet(args.releases), args.sink, checkpoint,
         quarantine_table=args.quarantine, glob=args.glob, release_id=args.release_id,
-        constants=_constants(spark, args), hash_key=args.hash_key, trigger=trigger)
+        constants=_constants(spark, args), hash_key=args.hash_key, trigger=trigger, late_horizon=args.late_horizon)
 
 
 def _log_metrics(spark, args, trigger, checkpoint):
     return jobs.log_metric_stream(spark, args.source, args.sink, checkpoint, quarantine_table=args.quarantine,
-                                  glob=args.glob, trigger=trigger)
+                                  glob=args.glob, trigger=trigger, late_horizon=args.late_horizon)
 
 
 def _windowed_counts(spark, args, trigger, checkpoint):
     return jobs.windowed_message_counts_stream(
         spark, args.source, _blacklists(spark, args), spark.read.parquet(args.releases), args.sink, checkpoint,
-        glob=args.glob, release_id=args.release_id, seconds=args.window_seconds, trigger=trigger)
+        glob=args.glob, release_id=args.release_id, seconds=args.window_seconds, trigger=trigger,
+        late_horizon=args.late_horizon)
 
 
 def _fraud_labels(spark, args, trigger, checkpoint):
@@ -66,13 +67,15 @@ def _fraud_labels(spark, args, trigger, checkpoint):
 
 
 def _latest_metrics(spark, args, trigger, checkpoint):
-    return jobs.metric_stream_latest(spark, args.source, args.sink, checkpoint, glob=args.glob, trigger=trigger)
+    return jobs.metric_stream_latest(spark, args.source, args.sink, checkpoint, glob=args.glob, trigger=trigger,
+                                     late_horizon=args.late_horizon)
 
 
 def _hot_reload(spark, args, trigger, checkpoint):
     return jobs.model_hot_reload_stream(
         spark, args.source, lambda: spark.read.parquet(args.releases), args.sink, checkpoint, glob=args.glob,
-        seconds=args.window_seconds, constants=_constants(spark, args), trigger=trigger)
+        seconds=args.window_seconds, constants=_constants(spark, args), trigger=trigger,
+        late_horizon=args.late_horizon)
 
 
 # Job name -> starter(spark, args, trigger, checkpoint), returning the started queries.
@@ -102,6 +105,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--constants", help="feature constants written by refit_feature_constants")
     p.add_argument("--window-seconds", type=int, default=jobs.WINDOW_SECONDS)
     p.add_argument("--available-now", action="store_true", help="drain the source once, then stop")
+    p.add_argument("--late-horizon", help="bound dedupe state, dropping messages later than this (e.g. '7 days')")
     p.add_argument("--checkpoint", help="checkpoint folder (default: below spark.checkpoint.dir)")
     return p
 
