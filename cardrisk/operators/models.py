@@ -19,6 +19,9 @@ from cardrisk.schemas import FEATURE_COLUMNS
 
 # The registry is broadcast only while it stays this small.
 REGISTRY_MAX_ROWS = 100_000
+# Most releases scored side by side: each row is expanded once per release, and the
+# releases' parameters are inlined in the plan.
+SCORE_ALL_MAX_RELEASES = 1_000
 
 
 def score_with_release_column(df: DataFrame, releases: DataFrame, release_col: str = "release_id",
@@ -33,12 +36,13 @@ def score_with_release_column(df: DataFrame, releases: DataFrame, release_col: s
 def score_all_releases(df: DataFrame, releases: DataFrame, out: str = "score") -> DataFrame:
     """Every row scored by every registered release, one output row per (row, release).
 
-    The registry's parameters (bounded by :data:`REGISTRY_MAX_ROWS`) become one literal
-    array that each row expands, so no join pairs the tables.
+    The registry's parameters (at most :data:`SCORE_ALL_MAX_RELEASES`, checked) become
+    one literal array that each row expands, so no join pairs the tables; the output
+    is the rows times the releases, as evaluating every release requires.
     """
-    rows = releases.select("release_id", "intercept", "weights").limit(REGISTRY_MAX_ROWS + 1).collect()
-    if len(rows) > REGISTRY_MAX_ROWS:
-        raise ValueError("model registry too large to score every release at once")
+    rows = releases.select("release_id", "intercept", "weights").limit(SCORE_ALL_MAX_RELEASES + 1).collect()
+    if len(rows) > SCORE_ALL_MAX_RELEASES:
+        raise ValueError(f"more than {SCORE_ALL_MAX_RELEASES} releases; score a subset of the registry at a time")
     models = F.array(*[
         F.struct(F.lit(int(r.release_id)).cast("bigint").alias("release_id"), F.lit(float(r.intercept)).alias("b"),
                  F.array(*[F.lit(float(w)) for w in r.weights]).alias("w"))
