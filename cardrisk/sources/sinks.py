@@ -141,7 +141,13 @@ def upsert_by_key(df: DataFrame, table: str, keys: list[str], tag: str | None =
     spec = bucket_spec(spark, table)
     if spec is not None and list(spec[0]) == list(keys):
         return _upsert_buckets(spark, table, new_rows, new_keys, cond)
-    kept = spark.table(table).join(new_keys, cond, "left_anti")
+    current = spark.table(table)
+    if current.isEmpty():
+        # A first load: nothing to replace, so a plain append is the whole upsert.
+        new_rows.write.insertInto(table)
+        spark.catalog.refreshTable(table)
+        return table_location(spark, table)
+    kept = current.join(new_keys, cond, "left_anti")
     location = table_location(spark, table)
     target = _next_version(location, tag)
     kept.unionByName(new_rows).write.mode("overwrite").parquet(target)
