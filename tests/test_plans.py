@@ -36,7 +36,7 @@ def test_no_pairing_joins(spark, small, name):
 def _read_schemas(df, capsys) -> list[set[str]]:
     df.explain(mode="formatted")
     out = capsys.readouterr().out
-    return [{c.split(":")[0] for c in m.split(",")} for m in re.findall(r"ReadSchema: struct<(.*)>", out)]
+    return [set(re.findall(r"([A-Za-z_]\w*):", m)) for m in re.findall(r"ReadSchema: struct<(.*)>", out)]
 
 
 def test_flatten_scans_read_only_the_columns_they_use(spark, small, capsys):
