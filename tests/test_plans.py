@@ -69,3 +69,10 @@ def test_constant_fits_read_only_five_transaction_columns(spark, small, capsys):
 
     schemas = _read_schemas(fit_transactions(read_table(spark, small, "bank_txns")), capsys)
     assert schemas == [set(FIT_COLUMNS)]
+
+
+def test_scoring_never_shuffles_decoded_rows(spark, small):
+    plan = _plan(scoring.score_messages_job(spark, small))
+    above_decode = plan[:plan.index("MapInArrow")]
+    exchanges = re.findall(r"(\w*Exchange)\b", above_decode)
+    assert all(e == "BroadcastExchange" for e in exchanges), exchanges
