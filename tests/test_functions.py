@@ -130,3 +130,31 @@ def test_logistic_score_and_null_feature(spark):
 
 def test_shipped_constants_are_valid():
     assert SHIPPED_CONSTANTS.check() is SHIPPED_CONSTANTS
+
+
+def _python_compact_date(n):
+    if n is None or n < 0 or n > 999_999:
+        return None
+    text = f"{n:06d}"
+    yy, mm, dd = int(text[:2]), int(text[2:4]), int(text[4:])
+    try:
+        return dt.date(1900 + yy if yy >= 69 else 2000 + yy, mm, dd)
+    except ValueError:
+        return None
+
+
+def test_compact_dates_agree_with_datetime_on_many_values(spark):
+    import random
+
+    rnd = random.Random(5)
+    values = [rnd.randint(-5, 1_050_000) for _ in range(4000)]
+    values += [rnd.choice([0, 1, 2]) * 100_000 + rnd.randint(101, 1231) for _ in range(4000)]
+    values += [0, 101, 229, 680101, 681231, 690101, 991231, 999999, 1_000_000, -1, 960229, 1000229, None]
+    df = spark.createDataFrame([(v,) for v in values], "date bigint")
+    d = compact_date(F.col("date"))
+    got = {r.date: (r.d, r.wd, r.wk) for r in df.select("date", d.alias("d"), iso_weekday(d).alias("wd"),
+                                                        iso_week(d).alias("wk")).collect()}
+    for v in set(values):
+        want = _python_compact_date(v)
+        expected = (want, want.isoweekday(), want.isocalendar()[1]) if want else (None, None, None)
+        assert got[v] == expected, v
