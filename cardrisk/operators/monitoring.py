@@ -216,3 +216,21 @@ def numeric_drift(featured: DataFrame, edges: dict[str, list[float]], expected:
         psi = psi + (q - p) * F.log(q / p)
     return per.select("day", "feature", F.col("n").cast("bigint"), psi.alias("psi")).withColumn(
         "drifted", F.col("psi") > F.lit(limit))
+
+
+def blacklist_effectiveness(labelled: DataFrame) -> DataFrame:
+    """Per blacklist reason kind (card, district, none): messages, labels, frauds, fraud rate, mean score.
+
+    Compares the confirmed fraud rate of flagged messages with the unflagged rest, and
+    the model's mean score on each, in one grouped aggregate.
+    """
+    reason = F.coalesce(F.col("blacklist_reason"), F.lit(""))
+    kind = (F.when(reason.startswith("card id"), F.lit("card"))
+            .when(reason.startswith("district id"), F.lit("district")).otherwise(F.lit("none")))
+    out = labelled.groupBy(kind.alias("reason_kind")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count("is_fraud").alias("labelled"),
+        F.count(F.when(F.col("is_fraud"), 1)).alias("frauds"),
+        F.avg("is_fraud_prediction").alias("mean_score"))
+    return out.select("reason_kind", "messages", "labelled", "frauds",
+                      F.when(F.col("labelled") > 0, F.col("frauds") / F.col("labelled")).alias("fraud_rate"),
+                      "mean_score")

@@ -196,12 +196,21 @@ def daily_feature_stats(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.daily_feature_stats(score_messages_job(spark, folder))
 
 
-def district_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per district: scored messages, blacklist hits, labelled messages, frauds and fraud rate."""
+def _scored_with_truth(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored messages with ``is_fraud`` from their transaction's latest report."""
     scored = score_messages_job(spark, folder).drop("is_fraud")
     truth = evaluation.fill_ground_truth(scored.select("message_id", "trans_id"), labels(spark, folder))
-    labelled = scored.join(truth.select("message_id", "is_fraud"), "message_id", "left")
-    return monitoring.district_risk_profile(labelled)
+    return scored.join(truth.select("message_id", "is_fraud"), "message_id", "left")
+
+
+def district_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per district: scored messages, blacklist hits, labelled messages, frauds and fraud rate."""
+    return monitoring.district_risk_profile(_scored_with_truth(spark, folder))
+
+
+def blacklist_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    """Confirmed fraud rate and mean score of card-flagged, district-flagged and unflagged messages."""
+    return monitoring.blacklist_effectiveness(_scored_with_truth(spark, folder))
 
 
 def numeric_feature_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -155,3 +155,24 @@ def test_each_group_is_scored_by_its_own_release(spark, scored):
     assert got.keys() == want.keys()
     for mid, (g, rid, p) in want.items():
         assert got[mid][:2] == (g, rid) and _close(got[mid][2], p)
+
+
+def test_blacklist_effectiveness(spark, scored):
+    folder, _, rows = scored
+    truth = {r.message_id: r.is_fraud for r in evaluation.fill_ground_truth(spark, folder).collect()}
+    groups = defaultdict(list)
+    for r in rows:
+        reason = r.blacklist_reason or ""
+        kind = "card" if reason.startswith("card id") else "district" if reason.startswith("district id") else "none"
+        groups[kind].append(r)
+    got = {r.reason_kind: r for r in evaluation.blacklist_effectiveness(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for kind, rs in groups.items():
+        labels = [truth[r.message_id] for r in rs]
+        labelled = sum(1 for v in labels if v is not None)
+        frauds = sum(1 for v in labels if v)
+        scores = [r.is_fraud_prediction for r in rs if r.is_fraud_prediction is not None]
+        g = got[kind]
+        assert (g.messages, g.labelled, g.frauds) == (len(rs), labelled, frauds)
+        assert _close(g.fraud_rate, frauds / labelled if labelled else None)
+        assert _close(g.mean_score, sum(scores) / len(scores) if scores else None)
