@@ -109,8 +109,8 @@ def online_evaluation_metrics(spark: SparkSession, folder: str, cut: float = 0.5
     so the published and the returned rows are the same computation.
     """
     by_group = score_by_experiment_group(spark, folder)
-    truth = evaluation.fill_ground_truth(by_group.select("message_id", "trans_id"), labels(spark, folder))
-    kept = (by_group.join(truth.select("message_id", F.col("is_fraud").alias("label")), "message_id")
+    lab = labels(spark, folder).select("trans_id", F.col("is_fraud").alias("label"))
+    kept = (by_group.join(lab, "trans_id")
             .filter(F.col("label").isNotNull() & F.col("is_fraud_prediction").isNotNull()))
     metrics = evaluation.online_metrics(kept, ["group_name", "release_id"], "is_fraud_prediction", "label", cut)
     shared_dir(spark)
@@ -197,10 +197,13 @@ def daily_feature_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored_with_truth(spark: SparkSession, folder: str) -> DataFrame:
-    """Scored messages with ``is_fraud`` from their transaction's latest report."""
-    scored = score_messages_job(spark, folder).drop("is_fraud")
-    truth = evaluation.fill_ground_truth(scored.select("message_id", "trans_id"), labels(spark, folder))
-    return scored.join(truth.select("message_id", "is_fraud"), "message_id", "left")
+    """Scored messages with ``is_fraud`` from their transaction's latest report.
+
+    Labels are one row per trans_id, so one left join attaches them; the messages are
+    decoded once (joining filled labels back by message id would decode them twice).
+    """
+    lab = labels(spark, folder).select("trans_id", "is_fraud")
+    return score_messages_job(spark, folder).drop("is_fraud").join(lab, "trans_id", "left")
 
 
 def district_risk_profile(spark: SparkSession, folder: str) -> DataFrame:

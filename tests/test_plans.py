@@ -76,3 +76,9 @@ def test_scoring_never_shuffles_decoded_rows(spark, small):
     above_decode = plan[:plan.index("MapInArrow")]
     exchanges = re.findall(r"(\w*Exchange)\b", above_decode)
     assert all(e == "BroadcastExchange" for e in exchanges), exchanges
+
+
+@pytest.mark.parametrize("job", [evaluation.district_risk_profile, evaluation.blacklist_effectiveness,
+                                 evaluation.experiment_group_summary])
+def test_reports_decode_the_log_once(spark, small, job):
+    assert _plan(job(spark, small)).count("MapInArrow") == 1
