@@ -118,11 +118,15 @@ def unseen_type_values(bank_txns: DataFrame) -> DataFrame:
 def top_accounts_by_volume(bank_txns: DataFrame, k: int = 10) -> DataFrame:
     """The k busiest accounts (ties by smaller id) with their share of all transactions.
 
-    Per-account counts are one aggregate; the top k is a take-ordered over it, and the
-    total is the sum of the same per-account counts.
+    Per-account counts are one aggregate, checkpointed (one row per account) so the
+    transactions are deduplicated and counted once; the total is the sum of those
+    counts and the top k a take-ordered over them.
     """
+    from cardrisk.session import shared_dir
+
+    shared_dir(bank_txns.sparkSession)
     per_account = distinct_transactions(bank_txns).groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("txns"), F.sum("amount").alias("amount"))
+        F.count(F.lit(1)).alias("txns"), F.sum("amount").alias("amount")).checkpoint()
     total = per_account.agg(F.sum("txns")).first()[0] or 0
     top = per_account.orderBy(F.desc("txns"), F.asc("account_id")).limit(int(k))
     order = Window.orderBy(F.desc("txns"), F.asc("account_id"))  # over the k rows of the top list only
