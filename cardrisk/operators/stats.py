@@ -98,12 +98,17 @@ def per_account_spend_ratio(bank_txns: DataFrame) -> DataFrame:
     """Each transaction's amount over its own account's average daily spend (over all its days).
 
     The per-account average is an aggregate joined back by account, never a window
-    over one account's rows, so a hot account does not land in one task.
+    over one account's rows, so a hot account does not land in one task. Both sides
+    read one narrow, checkpointed copy of the distinct transactions, so the export is
+    deduplicated once rather than once per side.
     """
-    avg_spend = account_daily_spend(bank_txns).groupBy("account_id").agg(
-        F.avg(F.col("spend").cast("double")).alias("avg_daily_spend"))
-    txns = distinct_transactions(bank_txns).filter(F.col("amount").isNotNull()).select(
-        "trans_id", "account_id", "amount")
+    from cardrisk.session import shared_dir
+
+    shared_dir(bank_txns.sparkSession)
+    distinct = fit_transactions(bank_txns).checkpoint()
+    avg_spend = _spending(distinct).groupBy("account_id", "day").agg(F.sum("amount").alias("spend")).groupBy(
+        "account_id").agg(F.avg(F.col("spend").cast("double")).alias("avg_daily_spend"))
+    txns = distinct.filter(F.col("amount").isNotNull()).select("trans_id", "account_id", "amount")
     return txns.join(avg_spend, "account_id", "left").select(
         "trans_id", "account_id", "amount", "avg_daily_spend",
         (F.col("amount").cast("double") / F.col("avg_daily_spend")).alias("ratio"))
