@@ -124,8 +124,13 @@ def feature_scalers(bank_txns: DataFrame, accounts: DataFrame, districts: DataFr
 
     a4 takes one value per transaction that flattens and card age one per
     (transaction, card), so loans are never joined in and the fan-out is never built.
+    The three statistics read one narrow, checkpointed copy of the distinct
+    transactions, so the export is deduplicated once, not once per statistic.
     """
-    return _feature_scalers(distinct_transactions(bank_txns), accounts, districts, dispositions, cards)
+    from cardrisk.session import shared_dir
+
+    shared_dir(bank_txns.sparkSession)
+    return _feature_scalers(fit_transactions(bank_txns).checkpoint(), accounts, districts, dispositions, cards)
 
 
 def _feature_scalers(txns: DataFrame, accounts: DataFrame, districts: DataFrame,
