@@ -21,9 +21,13 @@ def validate_bank_txns(bank_txns: DataFrame, accounts: DataFrame) -> DataFrame:
     """Rows failing a check, one per stored copy, with the sorted list of failed checks.
 
     Identical copies are counted once (``copies``), checked once, then expanded back:
-    of k copies of a trans_id, k-1 carry ``duplicate``.
+    of k copies of a trans_id, k-1 carry ``duplicate``. The distinct rows with their
+    copy counts feed three steps, so they are checkpointed and the export is grouped once.
     """
-    grouped = bank_txns.groupBy(*TXN_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    from cardrisk.session import shared_dir
+
+    shared_dir(bank_txns.sparkSession)
+    grouped = bank_txns.groupBy(*TXN_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")).checkpoint()
     per_id = grouped.groupBy("trans_id").agg(F.sum("_copies").alias("_id_rows"))
     known = accounts.select("account_id").distinct().withColumn("_known", F.lit(True))
     checked = grouped.join(known, "account_id", "left").join(per_id, "trans_id")
