@@ -49,20 +49,20 @@ def log_loss_term(p: Column, y: Column) -> Column:
     return -(yd * F.log(p) + (F.lit(1.0) - yd) * F.log(F.lit(1.0) - p))
 
 
-def exact_auc(df: DataFrame, groups: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
-    """Exact ROC AUC per group (ties count one half); null when a class is empty.
+def _score_counts(df: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
+    """Positive and negative rows per (group, score); rows with a null score or label take no part."""
+    return (df.filter(F.col(score).isNotNull() & F.col(label).isNotNull())
+            .groupBy(*groups, score).agg(F.count(F.when(F.col(label), 1)).alias("_pos"),
+                                         F.count(F.when(~F.col(label), 1)).alias("_neg")))
 
-    Rows with a null score or label take no part.
-    """
+
+def _auc_from_counts(counts: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
     groups = list(groups)
-    spark = df.sparkSession
+    spark = counts.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    df = df.filter(F.col(score).isNotNull() & F.col(label).isNotNull())
-    per_score = df.groupBy(*groups, score).agg(
-        F.count(F.when(F.col(label), 1)).alias("_pos"), F.count(F.when(~F.col(label), 1)).alias("_neg"))
     # Checkpointed (to the shared checkpoint folder) so every use sees the same range partitions.
     shared_dir(spark)
-    ranged = (per_score.repartitionByRange(n_parts, *groups, score)
+    ranged = (counts.repartitionByRange(n_parts, *groups, score)
               .withColumn("_part", F.spark_partition_id())).checkpoint(eager=True)
     local = Window.partitionBy("_part", *groups).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     with_local = ranged.withColumn("_below_local", F.coalesce(F.sum("_neg").over(local), F.lit(0)))
@@ -79,13 +79,34 @@ def exact_auc(df: DataFrame, groups: Sequence[str], score: str = "score", label:
                                       F.col("_u") / (F.col("_p") * F.col("_n"))).alias("auc"))
 
 
+def exact_auc(df: DataFrame, groups: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
+    """Exact ROC AUC per group (ties count one half); null when a class is empty.
+
+    Rows with a null score or label take no part.
+    """
+    return _auc_from_counts(_score_counts(df, groups, score, label), groups, score)
+
+
 def auc_and_log_loss(df: DataFrame, groups: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
-    """Rows, positives, exact AUC and mean log loss per group."""
-    basics = df.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col(label), 1)).alias("positives"),
-        F.avg(log_loss_term(F.col(score), F.col(label))).alias("log_loss"))
-    return basics.join(exact_auc(df, groups, score, label), list(groups), "left").select(
-        *groups, F.col("rows").cast("bigint"), F.col("positives").cast("bigint"), "auc", "log_loss")
+    """Rows, positives, exact AUC and mean log loss per group.
+
+    Both come from one checkpointed table of positive and negative counts per
+    (group, score), so the scored rows are computed once. Log loss sums
+    pos * -ln(p) + neg * -ln(1 - p) over the scores: a positive scored 1 (or a
+    negative scored 0) adds nothing, the opposite case adds infinity.
+    """
+    shared_dir(df.sparkSession)
+    counts = _score_counts(df, groups, score, label).checkpoint()
+    p = F.col(score).cast("double")
+    inf = F.lit(float("inf"))
+    pos_term = F.when(F.col("_pos") == 0, F.lit(0.0)).when(p <= 0, inf).otherwise(F.col("_pos") * -F.log(p))
+    neg_term = F.when(F.col("_neg") == 0, F.lit(0.0)).when(p >= 1, inf).otherwise(F.col("_neg") * -F.log(1 - p))
+    basics = counts.groupBy(*groups).agg(
+        F.sum(F.col("_pos") + F.col("_neg")).alias("rows"), F.sum("_pos").alias("positives"),
+        F.sum(pos_term + neg_term).alias("_loss"))
+    return basics.join(_auc_from_counts(counts, groups, score), list(groups), "left").select(
+        *groups, F.col("rows").cast("bigint"), F.col("positives").cast("bigint"), "auc",
+        (F.col("_loss") / F.col("rows")).alias("log_loss"))
 
 
 def threshold_sweep(df: DataFrame, score: str = "score", label: str = "label",

@@ -111,3 +111,18 @@ def test_trained_model_reaches_the_least_log_loss(spark):
         theta -= np.linalg.solve(hess, grad)
     best = _log_loss(X, y, theta[0], theta[1:])
     assert _log_loss(X, y, b, np.array(w)) <= best + 1e-3
+
+
+def test_auc_and_log_loss_match_per_row_sums(spark):
+    rnd = random.Random(9)
+    # Made-up scores with ties, a positive scored exactly 1 and a null label.
+    rows = [("r1", round(rnd.uniform(0.01, 0.99), 2), rnd.random() < 0.4) for _ in range(400)]
+    rows += [("r1", 1.0, True), ("r2", 0.2, False), ("r2", 0.7, True), ("r2", 0.7, False), ("r2", 0.5, None)]
+    df = spark.createDataFrame(rows, "g string, score double, label boolean").repartition(3)
+    got = {r.g: r for r in evaluation.auc_and_log_loss(df, ["g"]).collect()}
+    for g in ("r1", "r2"):
+        kept = [(s, y) for gg, s, y in rows if gg == g and y is not None]
+        loss = sum(-math.log(s) if y else -math.log(1 - s) for s, y in kept) / len(kept)
+        assert got[g].rows == len(kept) and got[g].positives == sum(1 for _, y in kept if y)
+        assert got[g].log_loss == pytest.approx(loss, rel=1e-12)
+        assert got[g].auc == pytest.approx(_brute_auc(kept), rel=1e-12)
