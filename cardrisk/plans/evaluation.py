@@ -26,10 +26,14 @@ def labels(spark: SparkSession, folder: str) -> DataFrame:
 def fill_ground_truth(spark: SparkSession, folder: str, result_table: str | None = None) -> DataFrame:
     """Per scored message, ``is_fraud`` and ``labelled_at`` from its transaction's latest report.
 
-    With ``result_table``, the labels are also written into that table by message id.
+    With ``result_table``, the labels are also written into that table by message id;
+    the filled rows (four narrow columns) are then checkpointed first, so the upsert and
+    the returned rows come from one decode of the log.
     """
     filled = evaluation.fill_ground_truth(score_messages_job(spark, folder), labels(spark, folder))
     if result_table:
+        shared_dir(spark)
+        filled = filled.checkpoint()
         upsert_ground_truth(spark, result_table, filled)
     return filled
 
