@@ -1,0 +1,19 @@
+"""Tables written once below the shared folder, so that later steps read them instead of recomputing."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from cardrisk.session import fresh_path
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder on shared storage and read it back.
+
+    Cuts the lineage: a lost executor costs only a reread, and joins above the
+    result have a plain exchange on both sides, so skewed partitions can be split.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
