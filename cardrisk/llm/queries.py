@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import decontamination, mixing, quality, secret_scan, simhash, toxicity
+from cardrisk.llm import decontamination, embedding_dedup, mixing, quality, secret_scan, simhash, toxicity
 from cardrisk.sources.tables import read_table
 
 
@@ -38,3 +38,8 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity score of every document, with the held-out quarter marked."""
     return toxicity.toxic_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Embeddings of one label grouped by cosine: links, smallest linked vec_id and survivors."""
+    return embedding_dedup.embedding_groups(read_table(spark, sf_dir, "embeddings"))

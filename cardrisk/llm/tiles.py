@@ -17,16 +17,20 @@ from pyspark.sql import functions as F
 TILE_ROWS = 1024
 
 
-def tiled(rows: DataFrame, bucket: str, row_id: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+def tiled(rows: DataFrame, bucket: str, row_id: str, details: DataFrame | None = None,
+          tile_rows: int = TILE_ROWS) -> DataFrame:
     """Deal rows with partners into tiles, adding ``tile_a``, ``tile_b`` and ``chunk``.
 
-    Buckets with a single row are dropped: nothing in them can form a pair.
+    Buckets with a single row are dropped: nothing in them can form a pair. ``details`` are
+    wide columns by ``row_id``, joined only to the rows that remain.
     """
     sizes = rows.groupBy(bucket).agg(F.count("*").alias("bucket_rows")).where("bucket_rows > 1")
     chunks = F.ceil(F.col("bucket_rows") / tile_rows)
     dealt = (rows.join(sizes, bucket)
              .withColumn("chunks", chunks.cast("int"))
              .withColumn("chunk", F.pmod(F.xxhash64(row_id), "chunks").cast("int")))
+    if details is not None:
+        dealt = dealt.join(details, row_id)
     other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     return (dealt.withColumn("other", other)
             .withColumn("tile_a", F.least("chunk", "other"))

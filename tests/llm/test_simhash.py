@@ -65,7 +65,7 @@ def test_one_document_of_each_group_stays(documents):
 def test_large_buckets_are_tiled(spark, monkeypatch):
     from cardrisk.llm import simhash, tiles
 
-    monkeypatch.setattr(simhash, "tiled", lambda rows, bucket, row: tiles.tiled(rows, bucket, row, tile_rows=3))
+    monkeypatch.setattr(simhash, "tiled", lambda rows, bucket, row: tiles.tiled(rows, bucket, row, details=None, tile_rows=3))
     prints = spark.createDataFrame([((1 << i) if i < 63 else 0,) for i in range(64)] + [((0xFF << 20),)], "fp long")
     found = simhash.link_fingerprints(prints, 3, 6).collect()
     assert len(found) == 64 and len({r.component for r in found}) == 1
