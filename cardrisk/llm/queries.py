@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import decontamination, embedding_dedup, mixing, quality, secret_scan, simhash, toxicity
+from cardrisk.llm import decontamination, embedding_dedup, mixing, passages, quality, secret_scan, simhash, toxicity
 from cardrisk.sources.tables import read_table
 
 
@@ -43,3 +43,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Embeddings of one label grouped by cosine: links, smallest linked vec_id and survivors."""
     return embedding_dedup.embedding_groups(read_table(spark, sf_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of 50 words or more that each document shares with others."""
+    return passages.passage_groups(read_table(spark, sf_dir, "documents"))
