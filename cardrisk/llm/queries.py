@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import decontamination, embedding_dedup, mixing, passages, quality, secret_scan, simhash, toxicity
+from cardrisk.llm import decontamination, embedding_dedup, mixing, passages, quality, repeated_bytes, secret_scan, simhash, toxicity
 from cardrisk.sources.tables import read_table
 
 
@@ -48,3 +48,8 @@ def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages of 50 words or more that each document shares with others."""
     return passages.passage_groups(read_table(spark, sf_dir, "documents"))
+
+
+def bytes_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur elsewhere."""
+    return repeated_bytes.remove_repeated_bytes(read_table(spark, sf_dir, "documents")).drop("kept")

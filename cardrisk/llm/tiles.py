@@ -17,27 +17,32 @@ from pyspark.sql import functions as F
 TILE_ROWS = 1024
 
 
-def tiled(rows: DataFrame, bucket: str, row_id: str, details: DataFrame | None = None,
-          tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Deal rows with partners into tiles, adding ``tile_a``, ``tile_b`` and ``chunk``.
+def dealt(rows: DataFrame, bucket: str, row_id: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Deal rows with partners to tiles, adding ``tile_a``, ``tile_b`` and ``chunk``.
 
-    Buckets with a single row are dropped: nothing in them can form a pair. ``details`` are
-    wide columns by ``row_id``, joined only to the rows that remain.
+    Buckets with a single row are dropped: nothing in them can form a pair.
     """
     sizes = rows.groupBy(bucket).agg(F.count("*").alias("bucket_rows")).where("bucket_rows > 1")
-    chunks = F.ceil(F.col("bucket_rows") / tile_rows)
-    dealt = (rows.join(sizes, bucket)
-             .withColumn("chunks", chunks.cast("int"))
-             .withColumn("chunk", F.pmod(F.xxhash64(row_id), "chunks").cast("int")))
-    if details is not None:
-        dealt = dealt.join(details, row_id)
-    other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    return (dealt.withColumn("other", other)
+    return (rows.join(sizes, bucket)
+            .withColumn("chunks", F.ceil(F.col("bucket_rows") / tile_rows).cast("int"))
+            .withColumn("chunk", F.pmod(F.xxhash64(row_id), "chunks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
             .withColumn("tile_a", F.least("chunk", "other"))
             .withColumn("tile_b", F.greatest("chunk", "other"))
-            .drop("bucket_rows", "chunks", "other")
-            .repartition(bucket, "tile_a", "tile_b")
-            .sortWithinPartitions(bucket, "tile_a", "tile_b"))
+            .drop("bucket_rows", "chunks", "other"))
+
+
+def gathered(rows: DataFrame, bucket: str) -> DataFrame:
+    """Bring the rows of each tile together, in order."""
+    tile = [bucket, "tile_a", "tile_b"]
+    return rows.repartition(*tile).sortWithinPartitions(*tile)
+
+
+def tiled(rows: DataFrame, bucket: str, row_id: str, details: DataFrame | None = None,
+          tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Tiles ready for ``map_tiles``. ``details`` are wide columns by ``row_id``, joined only to rows with partners."""
+    found = dealt(rows, bucket, row_id, tile_rows)
+    return gathered(found if details is None else found.join(details, row_id), bucket)
 
 
 def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

@@ -6,18 +6,18 @@ import numpy as np
 
 # Folds A-Z and turns ASCII marks, blanks and control characters into word boundaries.
 FOLD = bytes(c if c > 127 else ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(256))
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_powers: dict[int, np.ndarray] = {}
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+_held: dict[int, np.ndarray] = {}
 
 
-def _power(base: int, count: int) -> np.ndarray:
+def powers(base: int, count: int) -> np.ndarray:
     """The first ``count`` powers of an odd number modulo 2**64, kept for the next text."""
-    held = _powers.get(base)
+    held = _held.get(base)
     if held is None or len(held) < count:
         factors = np.full(max(count, 1 << 16), base, np.uint64)
         factors[0] = 1
-        held = _powers[base] = np.cumprod(factors)
+        held = _held[base] = np.cumprod(factors)
     return held[:count]
 
 
@@ -36,8 +36,8 @@ def word_hashes(text: bytes) -> np.ndarray:
     if not len(starts):
         return np.zeros(0, np.uint64)
     ends = np.flatnonzero(~blank[:-1] & blank[1:]) + 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * _power(_BASE, len(data)), dtype=np.uint64)])
-    return mixed((sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts] + (ends - starts).astype(np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * powers(BASE, len(data)), dtype=np.uint64)])
+    return mixed((sums[ends] - sums[starts]) * powers(INVERSE, len(data))[starts] + (ends - starts).astype(np.uint64))
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
@@ -47,5 +47,5 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
         return words
     total = np.zeros(len(words) - width + 1, np.uint64)
     for i in range(width):
-        total = total * np.uint64(_BASE) + words[i:i + len(total)]
+        total = total * np.uint64(BASE) + words[i:i + len(total)]
     return mixed(total)
