@@ -47,8 +47,12 @@ def utc_day(ts: Column) -> Column:
 
 
 def epoch_to_iso(seconds: Column) -> Column:
-    """Epoch seconds as UTC text ``yyyy-MM-ddTHH:mm:ss``, no fraction or offset, whatever the session zone."""
+    """Epoch seconds as UTC text ``yyyy-MM-ddTHH:mm:ss``, no fraction or offset, whatever the session zone.
+
+    Times outside the years 1 to 9999 give null.
+    """
     s = seconds.cast("bigint")
+    s = F.when(s.between(-62_135_596_800, 253_402_300_799), s)
     day = F.date_from_unix_date(F.floor(s / F.lit(86400)).cast("int"))
     rest = F.pmod(s, F.lit(86400))
     def two(x: Column) -> Column:

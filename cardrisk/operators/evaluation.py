@@ -76,7 +76,7 @@ def _auc_from_counts(counts: DataFrame, groups: Sequence[str], score: str) -> Da
         F.sum(F.col("_pos") * (below + F.col("_neg") / F.lit(2.0))).alias("_u"),
         F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
     return out.select(*groups, F.when((F.col("_p") > 0) & (F.col("_n") > 0),
-                                      F.col("_u") / (F.col("_p") * F.col("_n"))).alias("auc"))
+                                      F.col("_u") / (F.col("_p").cast("double") * F.col("_n"))).alias("auc"))
 
 
 def exact_auc(df: DataFrame, groups: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -46,7 +47,7 @@ def _numeric(t: T.DataType) -> bool:
 def _check_value(rule: Rule, t: T.DataType) -> None:
     if isinstance(t, T.StringType) and not isinstance(rule.value, str):
         raise TypeError(f"rule for {rule.column}: fill value {rule.value!r} is not text")
-    if _numeric(t) and (isinstance(rule.value, (str, bool)) or not isinstance(rule.value, (int, float))):
+    if _numeric(t) and (isinstance(rule.value, (str, bool)) or not isinstance(rule.value, (int, float, Decimal))):
         raise TypeError(f"rule for {rule.column}: fill value {rule.value!r} is not a number")
 
 

@@ -8,8 +8,9 @@ rows being scored never leave their partitions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions.scoring import column_model_score
@@ -19,9 +20,8 @@ from cardrisk.schemas import FEATURE_COLUMNS
 
 # The registry is broadcast only while it stays this small.
 REGISTRY_MAX_ROWS = 100_000
-# Most releases scored side by side: each row is expanded once per release, and the
-# releases' parameters are inlined in the plan.
-SCORE_ALL_MAX_RELEASES = 1_000
+# Releases scored side by side in one pass; their parameters are inlined in the plan.
+RELEASES_PER_PASS = 1_000
 
 
 def score_with_release_column(df: DataFrame, releases: DataFrame, release_col: str = "release_id",
@@ -36,13 +36,16 @@ def score_with_release_column(df: DataFrame, releases: DataFrame, release_col: s
 def score_all_releases(df: DataFrame, releases: DataFrame, out: str = "score") -> DataFrame:
     """Every row scored by every registered release, one output row per (row, release).
 
-    The registry's parameters (at most :data:`SCORE_ALL_MAX_RELEASES`, checked) become
-    one literal array that each row expands, so no join pairs the tables; the output
-    is the rows times the releases, as evaluating every release requires.
+    The parameters of up to :data:`RELEASES_PER_PASS` releases become one literal array that
+    each row expands, so no join pairs the tables; a larger registry takes several passes
+    over the rows. The output is the rows times the releases, as evaluating every release requires.
     """
-    rows = releases.select("release_id", "intercept", "weights").limit(SCORE_ALL_MAX_RELEASES + 1).collect()
-    if len(rows) > SCORE_ALL_MAX_RELEASES:
-        raise ValueError(f"more than {SCORE_ALL_MAX_RELEASES} releases; score a subset of the registry at a time")
+    rows = releases.select("release_id", "intercept", "weights").collect()
+    passes = [_scored_by(df, rows[i:i + RELEASES_PER_PASS], out) for i in range(0, max(1, len(rows)), RELEASES_PER_PASS)]
+    return reduce(DataFrame.unionByName, passes)
+
+
+def _scored_by(df: DataFrame, rows: list[Row], out: str) -> DataFrame:
     models = F.array(*[
         F.struct(F.lit(int(r.release_id)).cast("bigint").alias("release_id"), F.lit(float(r.intercept)).alias("b"),
                  F.array(*[F.lit(float(w)) for w in r.weights]).alias("w"))

@@ -111,7 +111,7 @@ def per_account_spend_ratio(bank_txns: DataFrame) -> DataFrame:
     txns = distinct.filter(F.col("amount").isNotNull()).select("trans_id", "account_id", "amount")
     return txns.join(avg_spend, "account_id", "left").select(
         "trans_id", "account_id", "amount", "avg_daily_spend",
-        (F.col("amount").cast("double") / F.col("avg_daily_spend")).alias("ratio"))
+        F.try_divide(F.col("amount").cast("double"), "avg_daily_spend").alias("ratio"))
 
 
 def _mean_std_n(c: Column) -> list[Column]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,10 +107,12 @@ def refit_feature_constants(spark: SparkSession, folder: str, store: str | None
     """Fit every feature constant, persist them as one versioned object and return them.
 
     Fails, writing nothing, when a deviation is zero or undefined. ``store`` is the
-    folder holding constant versions; without it a new one below the shared folder.
+    folder holding constant versions; without it a new one below the shared folder. Each
+    run adds a version named after its UTC time, so the greatest name is the latest.
     """
     t = read_bank_tables(spark, folder)
-    constants = stats.fit_constants(t["bank_txns"], t["accounts"], t["districts"], t["dispositions"], t["cards"])
+    constants = stats.fit_constants(t["bank_txns"], t["accounts"], t["districts"], t["dispositions"], t["cards"],
+                                    version=f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
     rows = stats.constants_rows(constants)
     df = spark.createDataFrame(rows, "name string, value double")
     target = f"{(store or fresh_path(spark, 'feature-constants')).rstrip('/')}/version={constants.version}"

@@ -66,9 +66,9 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 # metric_value: a plain or exponent decimal number, or NaN in any case, after trimming.
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_NAN = r"(?i)^[+-]?nan$"
-_SECONDS = r"^[0-9]+(\.0)?$"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_NAN = r"(?i)^nan\z"
+_SECONDS = r"^[0-9]+(\.0)?\z"
 
 METRIC_REPORT_COLUMNS = ["metric", "metric_value", "test_id", "test_time", "mode", "version",
                          "model_name", "model_uri"]

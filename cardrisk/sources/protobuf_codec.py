@@ -42,7 +42,7 @@ _SPARK = {"long": T.LongType(), "string": T.StringType(), "float": T.DoubleType(
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def _class_builder(name: str):
+def _class_builder(name: str, text: str = "STRING"):
     """A function that builds the proto2 class of ``name`` from the field table.
 
     The builder and the codec closures below refer to no module-level function, so
@@ -54,7 +54,7 @@ def _class_builder(name: str):
         from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
 
         fdp = descriptor_pb2.FieldDescriptorProto
-        proto_types = {"long": fdp.TYPE_INT64, "string": fdp.TYPE_STRING, "float": fdp.TYPE_FLOAT}
+        proto_types = {"long": fdp.TYPE_INT64, "string": getattr(fdp, f"TYPE_{text}"), "float": fdp.TYPE_FLOAT}
         file = descriptor_pb2.FileDescriptorProto(name=f"cardrisk_{name.lower()}.proto",
                                                   package="cardrisk", syntax="proto2")
         msg = file.message_type.add(name=name)
@@ -80,7 +80,7 @@ def wire_schema(name: str) -> list[tuple[str, str]]:
 
 def _decode_batches(name: str, passthrough: Sequence[str], payload_col: str):
     fields = wire_schema(name)
-    build = _class_builder(name)
+    build = _class_builder(name, text="BYTES")  # text that is not UTF-8 must not fail the row
     arrow_types = [_ARROW[kind] for _, kind in fields]
     malformed, missing = MALFORMED, MISSING_REQUIRED
 
@@ -107,7 +107,7 @@ def _decode_batches(name: str, passthrough: Sequence[str], payload_col: str):
                     errors[row] = missing
                     continue
                 for fd, value in present():
-                    cols[fd.number - 1][row] = value
+                    cols[fd.number - 1][row] = value.decode("utf-8", "replace") if type(value) is bytes else value
             arrays = [batch.column(c) for c in passthrough]
             arrays += [pyarrow.array(values, type=t) for values, t in zip(cols, arrow_types)]
             arrays.append(pyarrow.array(errors, type=pyarrow.string()))

@@ -132,6 +132,7 @@ def upsert_by_key(df: DataFrame, table: str, keys: list[str], tag: str | None =
     the catalog then points at it. Returns the new location.
     """
     spark = df.sparkSession
+    spark.catalog.refreshTable(table)  # another session, such as a stream's, may have written to it
     new_rows = conform_to_table(df, table)
     new_keys = new_rows.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)])
     cond = None
@@ -192,6 +193,13 @@ def _upsert_buckets(spark: SparkSession, table: str, new_rows: DataFrame, new_ke
     return table_location(spark, table)
 
 
+def begun_before(spark: SparkSession, marker: str) -> bool:
+    """Whether ``marker`` exists on shared storage; creates it if not."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(marker)
+    return not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(path)
+
+
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process wrote in the same call."""
     jvm = spark.sparkContext._jvm

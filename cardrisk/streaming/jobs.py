@@ -1,12 +1,11 @@
 """Structured Streaming jobs over the message logs and the fraud reports.
 
 Every job reads a log folder as a stream, deduplicates redeliveries by message id in
-the state store (by default with no watermark, so late messages are never dropped;
-``late_horizon`` bounds the state instead, see :func:`deduplicated`), and reuses the
-batch operators unchanged. Sinks are exactly-once across restarts:
+the state store (with no watermark, so late messages are never dropped), and reuses
+the batch operators unchanged. Sinks are exactly-once across restarts:
 
-* appends go through ``toTable`` into an existing Parquet table, whose file sink
-  commits each micro-batch once in its metadata log;
+* appends are batch writes of each micro-batch into an existing Parquet table, which
+  upserts may change between runs; a replayed batch replaces its own messages;
 * continuously updated tables (labels, latest metrics, window counts) take the
   changed rows of each micro-batch and replace them by key, which a replayed batch
   repeats with the same result;
@@ -36,7 +35,7 @@ from cardrisk.plans.scoring import score_records, to_result_rows
 from cardrisk.schemas import ENVELOPE_SCHEMA, FRAUD_REPORT_SCHEMA, METRIC_TABLE_SCHEMA
 from cardrisk.sources.blacklists import read_blacklists
 from cardrisk.sources.protobuf_codec import decode_transactions
-from cardrisk.sources.sinks import conform_to_table, require_table, upsert_by_key
+from cardrisk.sources.sinks import append_to_table, begun_before, conform_to_table, require_table, upsert_by_key
 
 AVAILABLE_NOW = {"availableNow": True}
 WINDOW_SECONDS = 60
@@ -56,41 +55,47 @@ def read_log_stream(spark: SparkSession, path: str, glob: str | None = None, sch
     return reader.parquet(path)
 
 
-def deduplicated(stream: DataFrame, late_horizon: str | None = None) -> DataFrame:
+def deduplicated(stream: DataFrame) -> DataFrame:
     """One row per message id of a log stream.
 
-    Without ``late_horizon`` every id stays in the state store, so a message is kept
-    however late it arrives and state grows with the number of messages. With a
-    horizon (e.g. ``"7 days"``) the stream is watermarked on ``publish_time``: ids
-    leave the state once the watermark passes them, keeping state bounded, and
-    messages published longer than the horizon before the newest one are dropped.
+    Every id stays in the state store, so a message is kept however late it arrives.
     """
-    if late_horizon:
-        return stream.withWatermark("publish_time", late_horizon).dropDuplicatesWithinWatermark(["message_id"])
     return stream.dropDuplicates(["message_id"])
 
 
-def _decoded_stream(stream: DataFrame, late_horizon: str | None = None) -> DataFrame:
-    sized = deduplicated(stream, late_horizon).withColumn("payload_bytes", F.length("payload").cast("bigint"))
+def _decoded_stream(stream: DataFrame) -> DataFrame:
+    sized = deduplicated(stream).withColumn("payload_bytes", F.length("payload").cast("bigint"))
     return decode_transactions(sized, ("message_id", "publish_time", "payload_bytes"))
 
 
+def _append_batches(table: str, checkpoint: str) -> Callable[[DataFrame, int], None]:
+    """Append each micro-batch once, as plain batch writes that later upserts can replace.
+
+    A batch that was begun before (its marker exists) may be partly in the table, so it
+    replaces its own messages instead of appending.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if begun_before(batch.sparkSession, f"{checkpoint}/begun/{batch_id}"):
+            upsert_by_key(batch, table, ["message_id"], tag=f"b{batch_id}")
+        else:
+            append_to_table(batch, table)
+    return write
+
+
 def _start(df: DataFrame, checkpoint: str, trigger: dict, table: str | None = None,
            batch: Callable[[DataFrame, int], None] | None = None, mode: str = "append",
            name: str | None = None) -> StreamingQuery:
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).trigger(**trigger)
     if name:
         w = w.queryName(name)
-    if batch is not None:
-        return w.foreachBatch(batch).start()
-    return w.toTable(table)
+    return w.foreachBatch(batch or _append_batches(table, checkpoint)).start()
 
 
 def score_transaction_stream(spark: SparkSession, log_path: str, blacklist_lines: DataFrame, releases: DataFrame,
                              result_table: str, checkpoint: str, quarantine_table: str | None = None,
                              glob: str | None = None, release_id: int = 1,
                              constants: FeatureConstants = SHIPPED_CONSTANTS, hash_key: str = "account_id",
-                             trigger: dict = AVAILABLE_NOW, late_horizon: str | None = None) -> list[StreamingQuery]:
+                             trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Score the transaction log as it arrives and append result rows to ``result_table``.
 
     The result table must exist; rows are conformed to its columns by name. The
@@ -103,7 +108,7 @@ def score_transaction_stream(spark: SparkSession, log_path: str, blacklist_lines
     model = load_release(releases, release_id)
     lists = read_blacklists(blacklist_lines).persist()
     lists.count()
-    decoded = _decoded_stream(read_log_stream(spark, log_path, glob), late_horizon)
+    decoded = _decoded_stream(read_log_stream(spark, log_path, glob))
     ok = decoded.filter(F.col("_error").isNull()).drop("_error")
     scored = to_result_rows(score_records(ok, lists, model, constants, hash_key))
     queries = [_start(conform_to_table(scored, result_table, ("trans_id",)), f"{checkpoint}/results", trigger,
@@ -119,10 +124,10 @@ def score_transaction_stream(spark: SparkSession, log_path: str, blacklist_lines
 
 def log_metric_stream(spark: SparkSession, log_path: str, metrics_table: str, checkpoint: str,
                       quarantine_table: str | None = None, glob: str | None = None,
-                      trigger: dict = AVAILABLE_NOW, late_horizon: str | None = None) -> list[StreamingQuery]:
+                      trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Decode evaluation metrics as they arrive and append them to ``metrics_table``."""
     require_table(spark, metrics_table)
-    rows = metric_rows(deduplicated(read_log_stream(spark, log_path, glob), late_horizon), dedupe=False)
+    rows = metric_rows(deduplicated(read_log_stream(spark, log_path, glob)), dedupe=False)
     ok = rows.filter(F.col("_error").isNull()).select(*METRIC_TABLE_SCHEMA.fieldNames())
     queries = [_start(conform_to_table(ok, metrics_table), f"{checkpoint}/metrics", trigger, metrics_table)]
     if quarantine_table:
@@ -143,7 +148,7 @@ def _upsert_batches(table: str, keys: list[str]) -> Callable[[DataFrame, int], N
 def windowed_message_counts_stream(spark: SparkSession, log_path: str, blacklist_lines: DataFrame,
                                    releases: DataFrame, counts_table: str, checkpoint: str,
                                    glob: str | None = None, release_id: int = 1, seconds: int = WINDOW_SECONDS,
-                                   trigger: dict = AVAILABLE_NOW, late_horizon: str | None = None) -> StreamingQuery:
+                                   trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Per publish-time window: scored messages, blacklist hits and mean score, kept current by key.
 
     There is no watermark, so a late message updates its own window's row.
@@ -152,7 +157,7 @@ def windowed_message_counts_stream(spark: SparkSession, log_path: str, blacklist
     model = load_release(releases, release_id)
     lists = read_blacklists(blacklist_lines).persist()
     lists.count()
-    decoded = _decoded_stream(read_log_stream(spark, log_path, glob), late_horizon)
+    decoded = _decoded_stream(read_log_stream(spark, log_path, glob))
     scored = score_records(decoded.filter(F.col("_error").isNull()).drop("_error"), lists, model)
     counts = monitoring.windowed_counts(scored, seconds)
     return _start(counts, checkpoint, trigger, batch=_upsert_batches(counts_table, ["window_start"]), mode="update")
@@ -174,11 +179,10 @@ def fraud_report_stream_merge(spark: SparkSession, reports_path: str, label_tabl
 
 
 def metric_stream_latest(spark: SparkSession, log_path: str, latest_table: str, checkpoint: str,
-                         glob: str | None = None, trigger: dict = AVAILABLE_NOW,
-                         late_horizon: str | None = None) -> StreamingQuery:
+                         glob: str | None = None, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """The latest value of each metric per model name and version, updated in place."""
     require_table(spark, latest_table)
-    rows = metric_rows(deduplicated(read_log_stream(spark, log_path, glob), late_horizon), dedupe=False).filter(
+    rows = metric_rows(deduplicated(read_log_stream(spark, log_path, glob)), dedupe=False).filter(
         F.col("_error").isNull())
     latest = F.max(F.struct(F.col("test_time_epoch"), F.col("message_id"), F.col("metric_value"),
                             F.col("test_id"), F.col("test_time")))
@@ -193,7 +197,7 @@ def metric_stream_latest(spark: SparkSession, log_path: str, latest_table: str,
 def model_hot_reload_stream(spark: SparkSession, log_path: str, registry: Callable[[], DataFrame], output_path: str,
                             checkpoint: str, glob: str | None = None, seconds: int = WINDOW_SECONDS,
                             constants: FeatureConstants = SHIPPED_CONSTANTS,
-                            trigger: dict = AVAILABLE_NOW, late_horizon: str | None = None) -> StreamingQuery:
+                            trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Score each message with its group's release current at its window start, reloading the registry.
 
     ``registry`` returns the registry as it is now; it is called once per micro-batch,
@@ -201,7 +205,7 @@ def model_hot_reload_stream(spark: SparkSession, log_path: str, registry: Callab
     batch used is stored under the checkpoint by batch id, so a replayed batch scores
     with the same releases; its output folder is overwritten, never appended twice.
     """
-    decoded = _decoded_stream(read_log_stream(spark, log_path, glob), late_horizon)
+    decoded = _decoded_stream(read_log_stream(spark, log_path, glob))
     msgs = make_features(assign_hash(decoded.filter(F.col("_error").isNull()).drop("_error")), constants)
     w = F.window("publish_time", f"{int(seconds)} seconds")
     prepared = msgs.select("message_id", "publish_time", "trans_id", w.start.alias("window_start"),
