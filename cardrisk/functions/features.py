@@ -8,12 +8,13 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.dates import compact_date, compact_date_prefix, iso_week, iso_weekday
+from cardrisk.operators.joins import bounded_broadcast
 
 UNKNOWN_TYPE = "_UNK_"
 
@@ -26,9 +27,13 @@ class Stats:
 
 @dataclass(frozen=True)
 class FeatureConstants:
-    """Fitted constants: type frequencies and scaling statistics."""
+    """Fitted constants: type frequencies and scaling statistics.
 
-    type_encoding: dict[str, float]
+    ``type_encoding`` maps each type to its frequency; with very many types it is a
+    DataFrame of ``type, frequency`` instead, which :func:`make_features` joins.
+    """
+
+    type_encoding: dict[str, float] | DataFrame
     amount: Stats
     a4: Stats
     card_age: Stats
@@ -41,7 +46,7 @@ class FeatureConstants:
                 raise ValueError(f"standard deviation of {name} is zero or undefined")
         if not self.average_daily_user_spend:
             raise ValueError("average daily spend is zero or undefined")
-        if UNKNOWN_TYPE not in self.type_encoding:
+        if isinstance(self.type_encoding, dict) and UNKNOWN_TYPE not in self.type_encoding:
             raise ValueError(f"type encoding has no {UNKNOWN_TYPE} entry")
         return self
 
@@ -100,7 +105,15 @@ def feature_columns(
 def make_features(df: DataFrame, constants: FeatureConstants = SHIPPED_CONSTANTS,
                   a4_stats: Stats | None = None) -> DataFrame:
     """Append the seven ``f_*`` columns, keeping every input column."""
-    return df.withColumns(feature_columns(constants, a4_stats))
+    if isinstance(constants.type_encoding, dict):
+        return df.withColumns(feature_columns(constants, a4_stats))
+    table = constants.type_encoding
+    unknown = table.filter(F.col("type") == UNKNOWN_TYPE).first()
+    inlined = replace(constants, type_encoding={UNKNOWN_TYPE: unknown.frequency if unknown else 0.0})
+    codes = table.select(F.col("type").alias("_type"), F.col("frequency").alias("_code"))
+    coded = df.join(bounded_broadcast(codes), F.col("type") == F.col("_type"), "left")
+    return (coded.withColumns(feature_columns(inlined, a4_stats))
+            .withColumn("f_type", F.coalesce("_code", "f_type")).drop("_type", "_code"))
 
 
 def make_features_legacy_a4(df: DataFrame, constants: FeatureConstants = SHIPPED_CONSTANTS) -> DataFrame:

@@ -44,6 +44,29 @@ def fill_ground_truth(scored: DataFrame, labels: DataFrame) -> DataFrame:
         "message_id", "trans_id", F.col("_label").alias("is_fraud"), "labelled_at")
 
 
+# Ages in days at which a message without a label counts as unlabelled.
+UNLABELLED_DAYS = (7, 30)
+
+
+def label_delay(messages: DataFrame, fraud_reports: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group: messages, those ever labelled, quantiles of the wait in hours, and shares still unlabelled.
+
+    A message is labelled by the first report of its transaction that decides; its wait is
+    0 if that came before the message. The quantiles come from mergeable sketches.
+    """
+    first = fraud_reports.filter(F.col("is_fraud").isNotNull()).groupBy("trans_id").agg(
+        F.min("reported_at").alias("_first"))
+    micros = F.greatest(F.unix_micros("_first") - F.unix_micros("publish_time"), F.lit(0))
+    waits = messages.join(first, "trans_id", "left").select(*groups, F.when(F.col("_first").isNotNull(), micros).alias("_wait"))
+    hours = F.percentile_approx(F.col("_wait") / F.lit(3_600_000_000.0), [0.5, 0.95], 10_000)
+    late = [F.avg(F.when(F.col("_wait") <= F.lit(d * 86_400_000_000), 0.0).otherwise(1.0)).alias(f"unlabelled_{d}d")
+            for d in UNLABELLED_DAYS]
+    out = waits.groupBy(*groups).agg(F.count(F.lit(1)).alias("messages"), F.count("_wait").alias("labelled"),
+                                     hours.alias("_q"), *late)
+    return out.select(*groups, "messages", "labelled", F.col("_q")[0].alias("p50_hours"),
+                      F.col("_q")[1].alias("p95_hours"), *[f"unlabelled_{d}d" for d in UNLABELLED_DAYS])
+
+
 def log_loss_term(p: Column, y: Column) -> Column:
     yd = y.cast("double")
     return -(yd * F.log(p) + (F.lit(1.0) - yd) * F.log(F.lit(1.0) - p))

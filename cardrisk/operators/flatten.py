@@ -7,8 +7,9 @@ condition applies, so a card issued after the transaction still joins.
 
 Plan: the dimension tables are joined first into one row per (account, card, loan),
 so the large transaction table takes a single shuffle join on ``account_id``. The
-district table (one row per district) is broadcast after a size check. A hot account
-skews the ``account_id`` join; AQE's skew-join handling splits it.
+district table (one row per district) is broadcast after a size check. The joined
+dimensions are stored first: the join then has an exchange of its own on both sides,
+which AQE needs to split the partition of a hot account.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from cardrisk.operators.joins import bounded_broadcast
 from cardrisk.operators.numbering import number_rows
 from cardrisk.schemas import RECORD_COLUMNS
+from cardrisk.session import stored
 
 TXN_COLUMNS = ["trans_id", "account_id", "date", "type", "operation", "amount", "balance",
                "k_symbol", "bank", "account"]
@@ -66,7 +68,7 @@ def account_profile(accounts: DataFrame, districts: DataFrame, dispositions: Dat
 def flatten_transactions(bank_txns: DataFrame, accounts: DataFrame, districts: DataFrame,
                          dispositions: DataFrame, cards: DataFrame, loans: DataFrame) -> DataFrame:
     """The 36-column transaction records, unsorted."""
-    profile = account_profile(accounts, districts, dispositions, cards, loans)
+    profile = stored(account_profile(accounts, districts, dispositions, cards, loans), "account-profile")
     return distinct_transactions(bank_txns).join(profile, "account_id").select(*RECORD_COLUMNS)
 
 

@@ -139,14 +139,15 @@ def metric_wide(metrics: DataFrame, names: Sequence[str] = WIDE_METRICS,
     """One row per (test_id, model_name, version), one column per metric name.
 
     Each cell is the value of the latest row of that metric (greatest ``time_col``,
-    null lowest, then greatest ``message_id``). One conditional ``max_by`` per name
-    keeps it a single hash aggregation with a map-side partial step, so a test run
-    that logged a large share of all metrics is pre-reduced before the shuffle.
+    null lowest, then greatest ``message_id``), null if the run logged none. One
+    conditional ``max_by`` per name keeps it a single hash aggregation with a map-side
+    partial step, so a test run that logged a large share of all metrics is pre-reduced
+    before the shuffle.
     """
     rank = F.struct(F.col(time_col), F.col("message_id"))
     cells = [F.max_by(F.when(F.col("metric") == name, F.col("metric_value")),
                       F.when(F.col("metric") == name, rank)).alias(name) for name in names]
-    return (metrics.filter(F.col("test_id").isNotNull() & F.col("metric").isin(*names))
+    return (metrics.filter(F.col("test_id").isNotNull())
             .groupBy("test_id", "model_name", "version").agg(*cells))
 
 

@@ -13,51 +13,47 @@ from pyspark.sql import functions as F
 from cardrisk.functions.dates import compact_date, compact_date_prefix
 from cardrisk.functions.features import SHIPPED_CONSTANTS, UNKNOWN_TYPE
 from cardrisk.operators.flatten import TXN_COLUMNS, account_cards, account_districts, distinct_transactions
+from cardrisk.session import shared_dir, stored
 
 KNOWN_TYPES = tuple(k for k in SHIPPED_CONSTANTS.type_encoding if k != UNKNOWN_TYPE)
 
 
-def validate_bank_txns(bank_txns: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Rows failing a check, one per stored copy, with the sorted list of failed checks.
+def checked_bank_txns(bank_txns: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every stored copy with ``reasons``, the sorted list of the checks it fails (empty when it passes).
 
-    Identical copies are counted once (``copies``), checked once, then expanded back:
+    Identical copies are counted once (``_copies``), checked once, then expanded back:
     of k copies of a trans_id, k-1 carry ``duplicate``. The distinct rows with their
-    copy counts feed three steps, so they are checkpointed and the export is grouped once.
+    copy counts feed two steps, so they are checkpointed and the export is grouped once.
     """
-    from cardrisk.session import shared_dir
-
     shared_dir(bank_txns.sparkSession)
     grouped = bank_txns.groupBy(*TXN_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")).checkpoint()
-    per_id = grouped.groupBy("trans_id").agg(F.sum("_copies").alias("_id_rows"))
-    known = accounts.select("account_id").distinct().withColumn("_known", F.lit(True))
-    checked = grouped.join(known, "account_id", "left").join(per_id, "trans_id")
-    base = [
+    # The copy that counts as the original is the first one of the id's least row.
+    per_id = grouped.groupBy("trans_id").agg(F.min(F.struct(*TXN_COLUMNS)).alias("_first"))
+    known = stored(accounts.select("account_id").distinct().withColumn("_known", F.lit(True)), "known-accounts")
+    checked = grouped.join(known, "account_id", "left").join(
+        per_id.withColumnRenamed("trans_id", "_id"), F.col("trans_id").eqNullSafe(F.col("_id")))
+    expanded = checked.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    original = (F.col("_copy") == 1) & F.struct(*TXN_COLUMNS).eqNullSafe(F.col("_first"))
+    checks = [
         F.when(F.col("amount").isNull(), F.lit("null_amount")),
         F.when(F.col("amount") <= 0, F.lit("non_positive_amount")),
         F.when(compact_date(F.col("date")).isNull(), F.lit("bad_date")),
         F.when(F.col("type").isNull() | ~F.col("type").isin(*KNOWN_TYPES), F.lit("unknown_type")),
         F.when(F.col("_known").isNull(), F.lit("unknown_account")),
+        F.when(~original, F.lit("duplicate")),
     ]
-    # Number the copies of each distinct row; the first copy overall of a trans_id is the original.
-    expanded = checked.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    # Copies of distinct variants of one trans_id: all but one copy across the id are duplicates.
-    first_variant = F.min(F.struct(*TXN_COLUMNS))
-    variants = checked.groupBy("trans_id").agg(first_variant.alias("_first"))
-    flagged = expanded.join(variants, "trans_id").withColumn(
-        "_dup", (F.col("_id_rows") > 1) & ~((F.col("_copy") == 1) & F.struct(*TXN_COLUMNS).eqNullSafe(F.col("_first"))))
-    reasons = F.array_sort(F.array_distinct(F.filter(
-        F.array(*base, F.when(F.col("_dup"), F.lit("duplicate"))), lambda x: x.isNotNull())))
-    out = flagged.withColumn("reasons", reasons).filter(F.size("reasons") > 0)
-    return out.select("trans_id", "account_id", "date", "type", "amount", "reasons")
-
-
-def passing_bank_txns(bank_txns: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The rows that pass every check (the first copy of each trans_id), unchanged."""
-    known = accounts.select("account_id").distinct()
-    ok = (distinct_transactions(bank_txns).join(known, "account_id", "left_semi")
-          .filter(F.col("amount").isNotNull() & (F.col("amount") > 0)
-                  & compact_date(F.col("date")).isNotNull() & F.col("type").isin(*KNOWN_TYPES)))
-    return ok.dropDuplicates(["trans_id"])
+    return expanded.select(*TXN_COLUMNS, F.array_sort(F.array_compact(F.array(*checks))).alias("reasons"))
+
+
+def failing_bank_txns(checked: DataFrame) -> DataFrame:
+    """The rows of :func:`checked_bank_txns` that fail a check, with their reasons."""
+    return checked.filter(F.size("reasons") > 0).select(
+        "trans_id", "account_id", "date", "type", "amount", "reasons")
+
+
+def passing_bank_txns(checked: DataFrame) -> DataFrame:
+    """The rows of :func:`checked_bank_txns` that pass every check, unchanged."""
+    return checked.filter(F.size("reasons") == 0).select(*TXN_COLUMNS)
 
 
 def duplicate_bank_txns(bank_txns: DataFrame) -> DataFrame:
@@ -72,15 +68,17 @@ def orphan_transactions(bank_txns: DataFrame, accounts: DataFrame, districts: Da
                         dispositions: DataFrame, cards: DataFrame) -> DataFrame:
     """Transactions that flattening drops, with the first reason that applies."""
     txns = bank_txns.select("trans_id", "account_id").distinct()
-    acc = accounts.select("account_id").distinct().withColumn("_acc", F.lit(True))
-    placed = account_districts(accounts, districts).select("account_id").distinct().withColumn("_dist", F.lit(True))
-    carded = account_cards(dispositions, cards).select("account_id").distinct().withColumn("_card", F.lit(True))
-    joined = txns.join(acc, "account_id", "left").join(placed, "account_id", "left").join(carded, "account_id", "left")
-    reason = (F.when(F.col("_acc").isNull(), F.lit("no_account"))
-              .when(F.col("_dist").isNull(), F.lit("no_district"))
-              .when(F.col("_card").isNull(), F.lit("no_card")))
-    return joined.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
-        "trans_id", "account_id", "reason")
+    placed = account_districts(accounts, districts).select("account_id").distinct().withColumn("_placed", F.lit(True))
+    carded = account_cards(dispositions, cards).select("account_id").distinct().withColumn("_carded", F.lit(True))
+    # One stored row per account, so that a hot account's partition of the join can be split.
+    per_account = stored(
+        accounts.select("account_id").distinct().join(placed, "account_id", "left").join(carded, "account_id", "left")
+        .select("account_id", F.when(F.col("_placed").isNull(), F.lit("no_district"))
+                .when(F.col("_carded").isNull(), F.lit("no_card")).otherwise(F.lit("")).alias("reason")),
+        "account-reasons")
+    reasons = txns.join(per_account, "account_id", "left").select(
+        "trans_id", "account_id", F.coalesce("reason", F.lit("no_account")).alias("reason"))
+    return reasons.filter(F.col("reason") != "")
 
 
 def flatten_fanout_counts(bank_txns: DataFrame, accounts: DataFrame, districts: DataFrame,
@@ -96,8 +94,8 @@ def flatten_fanout_counts(bank_txns: DataFrame, accounts: DataFrame, districts:
     per_account = (account_districts(accounts, districts).select("account_id")
                    .join(n_cards, "account_id").join(n_loans, "account_id", "left")
                    .withColumn("loans", F.coalesce(F.col("loans"), F.lit(0)).cast("bigint")))
-    txns = distinct_transactions(bank_txns).select("trans_id", "account_id").distinct()
-    return txns.join(per_account, "account_id").select(
+    txns = bank_txns.select("trans_id", "account_id").distinct()
+    return txns.join(stored(per_account, "account-fanout"), "account_id").select(
         "trans_id", "account_id",
         (F.col("cards") * F.greatest(F.col("loans"), F.lit(1))).cast("bigint").alias("records"),
         F.col("cards").cast("bigint"), "loans")
@@ -126,8 +124,6 @@ def top_accounts_by_volume(bank_txns: DataFrame, k: int = 10) -> DataFrame:
     transactions are deduplicated and counted once; the total is the sum of those
     counts and the top k a take-ordered over them.
     """
-    from cardrisk.session import shared_dir
-
     shared_dir(bank_txns.sparkSession)
     per_account = distinct_transactions(bank_txns).groupBy("account_id").agg(
         F.count(F.lit(1)).alias("txns"), F.sum("amount").alias("amount")).checkpoint()

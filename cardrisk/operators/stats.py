@@ -8,16 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions.dates import compact_date, compact_date_prefix
 from cardrisk.functions.features import UNKNOWN_TYPE, FeatureConstants, Stats
 from cardrisk.operators.flatten import account_cards, account_districts, distinct_transactions
+from cardrisk.session import shared_dir, stored
 
 NAN = float("nan")
-# Most transaction types a fitted frequency encoding may hold; it becomes a literal map.
-MAX_TYPE_CATEGORIES = 10_000
+# A frequency encoding of up to this many types is inlined in the plan; a larger one is joined.
+INLINE_TYPES = 10_000
+TYPE_PREFIX = "type_encoding:"
 SPENDING_TYPES = ("VYDAJ", "VYBER")
 
 
@@ -53,17 +55,11 @@ def type_frequencies(bank_txns: DataFrame) -> DataFrame:
 
 
 def _type_frequencies(txns: DataFrame) -> DataFrame:
+    shared_dir(txns.sparkSession)
     counts = txns.groupBy(F.coalesce(F.col("type"), F.lit(UNKNOWN_TYPE)).alias("type")).agg(
-        F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(_whole())
-    return counts.select("type", "rows", (F.col("rows") / total).alias("frequency"))
-
-
-def _whole():
-    from pyspark.sql import Window
-
-    # Over the handful of rows of a finished aggregate only (one per category).
-    return Window.partitionBy()
+        F.count(F.lit(1)).alias("rows")).checkpoint()
+    total = counts.agg(F.sum("rows")).first()[0] or 0
+    return counts.select("type", "rows", (F.col("rows") / F.lit(float(total))).alias("frequency"))
 
 
 def spending_rows(bank_txns: DataFrame) -> DataFrame:
@@ -102,12 +98,11 @@ def per_account_spend_ratio(bank_txns: DataFrame) -> DataFrame:
     read one narrow, checkpointed copy of the distinct transactions, so the export is
     deduplicated once rather than once per side.
     """
-    from cardrisk.session import shared_dir
-
     shared_dir(bank_txns.sparkSession)
     distinct = fit_transactions(bank_txns).checkpoint()
     avg_spend = _spending(distinct).groupBy("account_id", "day").agg(F.sum("amount").alias("spend")).groupBy(
         "account_id").agg(F.avg(F.col("spend").cast("double")).alias("avg_daily_spend"))
+    avg_spend = stored(avg_spend, "account-average-spend")  # so that a hot account's partition can be split
     txns = distinct.filter(F.col("amount").isNotNull()).select("trans_id", "account_id", "amount")
     return txns.join(avg_spend, "account_id", "left").select(
         "trans_id", "account_id", "amount", "avg_daily_spend",
@@ -127,8 +122,6 @@ def feature_scalers(bank_txns: DataFrame, accounts: DataFrame, districts: DataFr
     The three statistics read one narrow, checkpointed copy of the distinct
     transactions, so the export is deduplicated once, not once per statistic.
     """
-    from cardrisk.session import shared_dir
-
     shared_dir(bank_txns.sparkSession)
     return _feature_scalers(fit_transactions(bank_txns).checkpoint(), accounts, districts, dispositions, cards)
 
@@ -137,43 +130,34 @@ def _feature_scalers(txns: DataFrame, accounts: DataFrame, districts: DataFrame,
                      dispositions: DataFrame, cards: DataFrame) -> DataFrame:
     """As :func:`feature_scalers`, over transactions already distinct by trans_id.
 
-    Accounts, districts and cards are unique by id and a card belongs to one account,
-    so the joins give one row per transaction (a4) and per (transaction, card) (card
-    age) with no further distinct. Transactions of accounts without a card do not
-    flatten, so a4 keeps only accounts that hold a card (a semi join).
+    One stored row per card that can flatten carries its account's a4, so a single
+    join gives one row per (transaction, card). Card age takes all of them and a4 only
+    those of the account's first card, which makes one per transaction.
     """
-    amount = txns.agg(*_mean_std_n(F.col("amount").cast("double"))).withColumn("feature", F.lit("amount"))
-    holders = account_cards(dispositions, cards).select("account_id", "card_id", "card_issued")
-    base = txns.select("trans_id", "account_id", "date")
-    a4 = (base.join(account_districts(accounts, districts).select("account_id", "a4"), "account_id")
-          .join(holders.select("account_id"), "account_id", "left_semi")
-          .agg(*_mean_std_n(F.col("a4").cast("double"))).withColumn("feature", F.lit("a4")))
+    first = F.row_number().over(Window.partitionBy("account_id").orderBy("card_id")) == 1
+    held = stored(
+        account_districts(accounts, districts).select("account_id", "a4")
+        .join(account_cards(dispositions, cards).select("account_id", "card_id", "card_issued"), "account_id")
+        .select("account_id", "card_issued", F.when(first, F.col("a4")).cast("double").alias("a4")),
+        "account-cards")
     age = F.datediff(compact_date(F.col("date")), compact_date_prefix(F.col("card_issued"))).cast("double")
-    with_card = base.join(account_districts(accounts, districts).select("account_id"), "account_id").join(
-        holders, "account_id")
-    card_age = with_card.agg(*_mean_std_n(age)).withColumn("feature", F.lit("card_age"))
-    return amount.unionByName(a4).unionByName(card_age).select("feature", "mean", "std", "n")
+    joined = txns.select("account_id", "date").join(held, "account_id").select("a4", age.alias("card_age")).agg(
+        F.struct(*_mean_std_n(F.col("a4"))).alias("a4"), F.struct(*_mean_std_n(F.col("card_age"))).alias("card_age"))
+    by_card = joined.selectExpr("stack(2, 'a4', a4, 'card_age', card_age) as (feature, s)").select("feature", "s.*")
+    amount = txns.agg(*_mean_std_n(F.col("amount").cast("double"))).withColumn("feature", F.lit("amount"))
+    return amount.unionByName(by_card).select("feature", "mean", "std", "n")
 
 
 def fit_constants(bank_txns: DataFrame, accounts: DataFrame, districts: DataFrame,
                   dispositions: DataFrame, cards: DataFrame, version: str = "refit") -> FeatureConstants:
     """Fit every feature constant from bank data; fails on a zero or undefined deviation.
 
-    The fitted values are a few dozen numbers, read once to become literals. The
-    transactions are deduplicated once, on the few columns the fits read, and
+    The transactions are deduplicated once, on the few columns the fits read, and
     checkpointed to the shared folder, so the three fits scan that narrow copy instead
     of each deduplicating the whole export again.
     """
-    from cardrisk.session import shared_dir
-
     shared_dir(bank_txns.sparkSession)
     txns = fit_transactions(bank_txns).checkpoint()
-    rows = _type_frequencies(txns).limit(MAX_TYPE_CATEGORIES + 1).collect()
-    if len(rows) > MAX_TYPE_CATEGORIES:
-        raise ValueError(f"more than {MAX_TYPE_CATEGORIES} transaction types; a frequency encoding "
-                         "inlined as literals does not fit")
-    freq = {r.type: float(r.frequency) for r in rows}
-    freq.setdefault(UNKNOWN_TYPE, 0.0)
     sc = {r.feature: r for r in _feature_scalers(txns, accounts, districts, dispositions, cards).collect()}
     spend = _daily_spend(txns).first()
 
@@ -182,26 +166,42 @@ def fit_constants(bank_txns: DataFrame, accounts: DataFrame, districts: DataFram
         return Stats(float("nan") if r.mean is None else float(r.mean), float("nan") if r.std is None else float(r.std))
 
     constants = FeatureConstants(
-        type_encoding=freq, amount=stats("amount"), a4=stats("a4"), card_age=stats("card_age"),
+        type_encoding=_encoding(_type_frequencies(txns).select("type", "frequency")),
+        amount=stats("amount"), a4=stats("a4"), card_age=stats("card_age"),
         average_daily_user_spend=float(spend.average_daily_user_spend or 0.0), version=version,
     )
     return constants.check()
 
 
-def constants_rows(constants: FeatureConstants) -> list[tuple[str, float]]:
-    """The constants as (name, value) pairs, the persisted form."""
-    rows = [(f"type_encoding:{k}", float(v)) for k, v in sorted(constants.type_encoding.items())]
-    for name, s in (("amount", constants.amount), ("a4", constants.a4), ("card_age", constants.card_age)):
-        rows += [(f"{name}_mean", s.mean), (f"{name}_std", s.std)]
-    rows.append(("average_daily_user_spend", constants.average_daily_user_spend))
-    return rows
+def _encoding(frequencies: DataFrame) -> dict[str, float] | DataFrame:
+    """Rows of ``type, frequency`` as a dict, or as they are when there are too many to inline."""
+    rows = frequencies.limit(INLINE_TYPES + 1).collect()
+    if len(rows) > INLINE_TYPES:
+        return frequencies
+    return {UNKNOWN_TYPE: 0.0} | {r.type: float(r.frequency) for r in rows}
 
 
-def constants_from_rows(rows: Sequence[tuple[str, float]], version: str) -> FeatureConstants:
-    values = dict(rows)
-    enc = {k.split(":", 1)[1]: v for k, v in values.items() if k.startswith("type_encoding:")}
+def constants_table(spark: SparkSession, constants: FeatureConstants) -> DataFrame:
+    """The constants as rows of ``name, value``, the persisted form."""
+    values = [("average_daily_user_spend", float(constants.average_daily_user_spend))]
+    for name, s in (("amount", constants.amount), ("a4", constants.a4), ("card_age", constants.card_age)):
+        values += [(f"{name}_mean", float(s.mean)), (f"{name}_std", float(s.std))]
+    encoding = constants.type_encoding
+    if isinstance(encoding, dict):
+        values += [(TYPE_PREFIX + k, float(v)) for k, v in sorted(encoding.items())]
+        return spark.createDataFrame(values, "name string, value double").coalesce(1)
+    return spark.createDataFrame(values, "name string, value double").coalesce(1).unionByName(
+        encoding.select(F.concat(F.lit(TYPE_PREFIX), "type").alias("name"), F.col("frequency").alias("value")))
+
+
+def constants_from_table(table: DataFrame, version: str) -> FeatureConstants:
+    """Constants from the rows of :func:`constants_table`."""
+    is_type = F.col("name").startswith(TYPE_PREFIX)
+    values = {r.name: float(r.value) for r in table.filter(~is_type).collect()}
+    types = table.filter(is_type).select(
+        F.expr(f"substring(name, {len(TYPE_PREFIX) + 1})").alias("type"), F.col("value").alias("frequency"))
     return FeatureConstants(
-        type_encoding=enc,
+        type_encoding=_encoding(types),
         amount=Stats(values["amount_mean"], values["amount_std"]),
         a4=Stats(values["a4_mean"], values["a4_std"]),
         card_age=Stats(values["card_age_mean"], values["card_age_std"]),

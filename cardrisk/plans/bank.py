@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.functions.dates import compact_date, iso_week, iso_weekday
-from cardrisk.operators import experiments, monitoring, quality, stats
+from cardrisk.operators import experiments, monitoring, quality, stats, velocity
 from cardrisk.plans.sql_fragments import DISTINCT_TXNS_SQL, compact_date_sql
-from cardrisk.sources.sinks import append_to_table
+from cardrisk.session import fresh_path, stored
 from cardrisk.sources.tables import read_table
 
 
@@ -74,17 +74,24 @@ def top_accounts_by_volume(spark: SparkSession, folder: str, k: int = 10) -> Dat
     return quality.top_accounts_by_volume(_txns(spark, folder), k)
 
 
-def validate_bank_txns(spark: SparkSession, folder: str) -> DataFrame:
-    """Bank rows failing a record rule, with every reason."""
-    return quality.validate_bank_txns(_txns(spark, folder), read_table(spark, folder, "accounts"))
+def validate_bank_txns(spark: SparkSession, folder: str, quarantine_path: str | None = None,
+                       passed_path: str | None = None) -> DataFrame:
+    """Split the bank rows: those failing a rule go to a quarantine with every reason, the rest pass on unchanged.
 
+    Both are Parquet folders that are appended to, new ones below the shared folder
+    without a path. Returns the failing rows.
+    """
+    checked = stored(quality.checked_bank_txns(_txns(spark, folder), read_table(spark, folder, "accounts")),
+                     "checked-transactions")
+    failing = quality.failing_bank_txns(checked)
+    failing.write.mode("append").parquet(quarantine_path or fresh_path(spark, "bank-quarantine"))
+    quality.passing_bank_txns(checked).write.mode("append").parquet(passed_path or fresh_path(spark, "bank-passed"))
+    return failing
 
-def quarantine_bank_txns(spark: SparkSession, folder: str, quarantine_table: str) -> DataFrame:
-    """Append the failing bank rows, with their reasons, to an existing quarantine table
-    and return the rows that pass every check (one per transaction), unchanged."""
-    accounts = read_table(spark, folder, "accounts")
-    append_to_table(quality.validate_bank_txns(_txns(spark, folder), accounts), quarantine_table)
-    return quality.passing_bank_txns(_txns(spark, folder), accounts)
+
+def account_velocity_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per transaction, its account's transactions and amounts of the preceding 1, 7 and 30 days."""
+    return velocity.account_velocity(_txns(spark, folder))
 
 
 def duplicate_bank_txns(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,6 +148,16 @@ FROM ({DISTINCT_TXNS_SQL}) t LEFT JOIN avg_spend a USING (account_id)
 WHERE t.amount IS NOT NULL
 """
 
+_BEFORE = "OVER (PARTITION BY account_id ORDER BY day RANGE BETWEEN INTERVAL {n} DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)"
+ACCOUNT_VELOCITY_SQL = f"""
+WITH t AS (SELECT trans_id, account_id, amount, {_CD} AS day FROM ({DISTINCT_TXNS_SQL}) d)
+SELECT trans_id, account_id, {', '.join(
+    f"count(*) {_BEFORE.format(n=n)} AS txns_{n}d, coalesce(sum(amount) {_BEFORE.format(n=n)}, 0) AS amount_{n}d"
+    for n in velocity.VELOCITY_DAYS)}
+FROM t WHERE day IS NOT NULL
+UNION ALL SELECT trans_id, account_id, NULL, NULL, NULL, NULL, NULL, NULL FROM t WHERE day IS NULL
+"""
+
 _HASH = """
 (SELECT ((32 + list_sum(list_transform(range(32), lambda i: (32 - i) * CAST(('0x' || substr(h, 2 * i + 1, 2)) AS INTEGER)))) % 65521) * 65536
         + 1 + list_sum(list_transform(range(32), lambda i: CAST(('0x' || substr(h, 2 * i + 1, 2)) AS INTEGER)))

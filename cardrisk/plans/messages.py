@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.functions.dates import epoch_to_iso
 from cardrisk.operators import monitoring
-from cardrisk.plans.scoring import decodable, decoded_messages, distinct_messages, undecodable
+from cardrisk.plans.scoring import decodable, decoded_messages, distinct_messages, quarantine_rows
 from cardrisk.schemas import METRIC_TABLE_SCHEMA
-from cardrisk.session import fresh_path
+from cardrisk.session import fresh_path, stored
 from cardrisk.sources.delimited import type_metric_reports
 from cardrisk.sources.protobuf_codec import decode_metrics, encode_metrics, wire_defaults
+from cardrisk.sources.sinks import append_messages
 from cardrisk.sources.tables import read_table
 
 TXN_LOG = "transactions"
@@ -22,14 +25,25 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "txn_messages")
 
 
-def decode_transaction_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct decodable transaction messages as typed record columns."""
-    return decodable(decoded_messages(_messages(spark, folder))).drop("payload_bytes")
+def transaction_records(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Distinct decodable transaction messages as typed record columns (``columns``, or all 36)."""
+    return decodable(decoded_messages(_messages(spark, folder), columns)).drop("payload_bytes")
+
+
+def decode_transaction_messages(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """As :func:`transaction_records`; undecodable messages are appended to a quarantine with the reason.
+
+    The quarantine is a Parquet folder, a new one below the shared folder without
+    ``quarantine_path``. The log is decoded once, into shared storage.
+    """
+    decoded = stored(decoded_messages(_messages(spark, folder)), "decoded-log")
+    quarantine_rows(decoded).write.mode("append").parquet(quarantine_path or fresh_path(spark, "message-quarantine"))
+    return decodable(decoded).drop("payload_bytes")
 
 
 def decode_transaction_messages_wire_defaults(spark: SparkSession, folder: str) -> DataFrame:
-    """As :func:`decode_transaction_messages`, absent integers as 0 and absent text as ''."""
-    return wire_defaults(decode_transaction_messages(spark, folder))
+    """As :func:`transaction_records`, absent integers as 0 and absent text as ''."""
+    return wire_defaults(transaction_records(spark, folder))
 
 
 def metric_rows(metric_messages: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -62,9 +76,8 @@ def metric_wide_by_test(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine(txn_messages: DataFrame, metric_messages: DataFrame) -> DataFrame:
     """Undecodable messages of both logs with the reason and payload size."""
-    cols = ["message_id", "publish_time", F.col("_error").alias("reason"), "payload_bytes"]
-    txn = undecodable(decoded_messages(txn_messages)).select(F.lit(TXN_LOG).alias("log"), *cols)
-    met = metric_rows(metric_messages).filter(F.col("_error").isNotNull()).select(F.lit(METRIC_LOG).alias("log"), *cols)
+    txn = quarantine_rows(decoded_messages(txn_messages, ("trans_id",)))
+    met = quarantine_rows(metric_rows(metric_messages), METRIC_LOG)
     return txn.unionByName(met)
 
 
@@ -90,20 +103,18 @@ def message_tumbling_windows(spark: SparkSession, folder: str, seconds: int = 60
 
 def feature_drift_psi(spark: SparkSession, folder: str) -> DataFrame:
     """Daily drift of the type mix of decoded messages against the fitted shares."""
-    return monitoring.type_mix_drift(decode_transaction_messages(spark, folder))
+    return monitoring.type_mix_drift(transaction_records(spark, folder, ("type",)))
 
 
 def approx_report_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate report delay quantiles per channel."""
     return monitoring.approx_report_delay_quantiles(read_table(spark, folder, "fraud_reports"),
-                                                    decode_transaction_messages(spark, folder))
+                                                    transaction_records(spark, folder, ("trans_id",)))
 
 
 def publish_metrics(metrics: DataFrame, log_path: str) -> None:
     """Encode metric rows as Metric payloads and append them to the message log at ``log_path``."""
-    encode_metrics(metrics).select(
-        F.expr("uuid()").alias("message_id"), F.current_timestamp().alias("publish_time"), "payload",
-    ).write.mode("append").parquet(log_path)
+    append_messages(encode_metrics(metrics), log_path)
 
 
 def typed_metric_reports(reports: DataFrame) -> DataFrame:

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from cardrisk.functions.features import SHIPPED_CONSTANTS, FeatureConstants, make_features
 from cardrisk.functions.features import make_features_legacy_a4 as legacy_a4_features
 from cardrisk.functions.scoring import load_release, model_score
-from cardrisk.operators import flatten, impute, monitoring, quality, reshape, stats
+from cardrisk.operators import flatten, impute, monitoring, quality, reconcile, reshape, stats
+from cardrisk.plans.scoring import decodable, decoded_messages
 from cardrisk.plans.sql_fragments import (DISTINCT_TXNS_SQL, FLATTEN_SQL, compact_date_sql, features_sql,
                                           issued_date_sql)
-from cardrisk.schemas import FEATURE_COLUMNS, RECORD_COLUMNS
-from cardrisk.session import fresh_path
+from cardrisk.schemas import ENVELOPE_SCHEMA, FEATURE_COLUMNS, RECORD_COLUMNS
+from cardrisk.session import fresh_path, stored
 from cardrisk.sources import blacklists, delimited
 from cardrisk.sources.protobuf_codec import encode_transactions
+from cardrisk.sources.sinks import append_messages, path_exists
 from cardrisk.sources.tables import read_bank_tables, read_table
 
 
@@ -26,9 +28,14 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
     return flatten.flatten_tables(read_bank_tables(spark, folder))
 
 
-def flatten_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """The 36-column records sorted by trans_id."""
-    return flatten.sort_records(records(spark, folder))
+def flatten_transactions(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write the 36-column records sorted by trans_id and return the written table in that order.
+
+    The Parquet folder ``path`` must be new; without it one is made below the shared folder.
+    """
+    path = path or fresh_path(spark, "flattened-transactions")
+    flatten.write_sorted_records(records(spark, folder), path)
+    return flatten.sort_records(spark.read.parquet(path))
 
 
 def backfill_quota(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
@@ -49,13 +56,28 @@ def publish_transaction_messages(spark: SparkSession, folder: str, log_path: str
     The log is a Parquet folder of ``message_id, publish_time, payload`` rows; without
     ``log_path`` a new one is made below the shared folder. Returns the encoded rows.
     """
-    encoded = encode_transactions(records(spark, folder))
-    log = log_path or fresh_path(spark, "txn-message-log")
-    (encoded.select(F.expr("uuid()").alias("message_id"), F.current_timestamp().alias("publish_time"), "payload")
-     .write.mode("append").parquet(log))
+    encoded = stored(encode_transactions(records(spark, folder)), "encoded-transactions")
+    append_messages(encoded, log_path or fresh_path(spark, "txn-message-log"))
     return encoded
 
 
+def reconcile_message_log(spark: SparkSession, folder: str, log_path: str | None = None) -> DataFrame:
+    """Per transaction: its records, its messages and the pairs that agree; unpublished records are published.
+
+    The message log is the folder's table and what earlier runs appended at ``log_path``
+    (a new folder below the shared folder without it), so a second run finds all records.
+    """
+    log_path = log_path or fresh_path(spark, "txn-message-log")
+    log = read_table(spark, folder, "txn_messages").select(*ENVELOPE_SCHEMA.fieldNames())
+    if path_exists(spark, log_path):
+        log = log.unionByName(spark.read.schema(ENVELOPE_SCHEMA).parquet(log_path))
+    messages = decodable(decoded_messages(log))
+    paired = stored(reconcile.paired_records(records(spark, folder), messages), "paired-records")
+    counts = stored(reconcile.match_counts(paired), "match-counts")
+    append_messages(encode_transactions(reconcile.unpaired_records(paired)), log_path)
+    return counts
+
+
 def make_features_job(spark: SparkSession, folder: str,
                       constants: FeatureConstants = SHIPPED_CONSTANTS) -> DataFrame:
     """The records with the seven model features."""
@@ -113,17 +135,14 @@ def refit_feature_constants(spark: SparkSession, folder: str, store: str | None
     t = read_bank_tables(spark, folder)
     constants = stats.fit_constants(t["bank_txns"], t["accounts"], t["districts"], t["dispositions"], t["cards"],
                                     version=f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
-    rows = stats.constants_rows(constants)
-    df = spark.createDataFrame(rows, "name string, value double")
     target = f"{(store or fresh_path(spark, 'feature-constants')).rstrip('/')}/version={constants.version}"
-    df.coalesce(1).write.mode("errorifexists").parquet(target)
+    stats.constants_table(spark, constants).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
 def load_constants(spark: SparkSession, path: str, version: str = "refit") -> FeatureConstants:
-    """Load a persisted constants set (the few rows written by :func:`refit_feature_constants`)."""
-    rows = [(r.name, float(r.value)) for r in spark.read.parquet(path).collect()]
-    return stats.constants_from_rows(rows, version)
+    """Load a constants set persisted by :func:`refit_feature_constants`."""
+    return stats.constants_from_table(spark.read.parquet(path), version)
 
 
 def orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,8 +164,16 @@ def card_issued_after_txn(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_cards_by_district(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct cards and accounts per district."""
-    return monitoring.approx_distinct_by_district(records(spark, folder))
+    """Approximate distinct cards and accounts per district, of the accounts that have flattened records.
+
+    Counted from the accounts with transactions and their cards; no record is built.
+    """
+    t = read_bank_tables(spark, folder)
+    active = t["bank_txns"].select("account_id").distinct()
+    held = flatten.account_cards(t["dispositions"], t["cards"]).select("account_id", "card_id")
+    return monitoring.approx_distinct_by_district(
+        flatten.account_districts(t["accounts"], t["districts"]).select("account_id", "district_id")
+        .join(active, "account_id", "left_semi").join(held, "account_id"))
 
 
 def blacklist_line_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from cardrisk.functions.features import SHIPPED_CONSTANTS, FeatureConstants, mak
 from cardrisk.functions.scoring import LogisticModel, load_release, model_score
 from cardrisk.operators.experiments import assign_hash
 from cardrisk.schemas import RESULT_SCHEMA, SCORED_SCHEMA
+from cardrisk.session import stored
 from cardrisk.sources.blacklists import blacklist_verdict, read_blacklists
 from cardrisk.sources.protobuf_codec import decode_transactions
 from cardrisk.sources.sinks import append_to_table, conform, require_table, upsert_by_key
@@ -31,13 +34,13 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.select("message_id", "publish_time", "payload").distinct()
 
 
-def decoded_messages(messages: DataFrame) -> DataFrame:
-    """Distinct messages decoded into record columns, ``_error`` set on undecodable ones.
+def decoded_messages(messages: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Distinct messages decoded into record columns (``columns``, or all), ``_error`` set on undecodable ones.
 
     ``payload_bytes`` (the payload length) is kept for the quarantine.
     """
     sized = distinct_messages(messages).withColumn("payload_bytes", F.length("payload").cast("bigint"))
-    return decode_transactions(sized, ("message_id", "publish_time", "payload_bytes"))
+    return decode_transactions(sized, ("message_id", "publish_time", "payload_bytes"), columns)
 
 
 def decodable(decoded: DataFrame) -> DataFrame:
@@ -84,29 +87,30 @@ def append_results(scored: DataFrame, table: str) -> None:
     append_to_table(scored, table, required_not_null=("trans_id",))
 
 
+def quarantine_rows(decoded: DataFrame, log: str = "transactions") -> DataFrame:
+    """The undecodable messages of a log with the reason, as the quarantine table keeps them."""
+    return undecodable(decoded).select(
+        F.lit(log).alias("log"), "message_id", "publish_time", F.col("_error").alias("reason"),
+        "payload_bytes")
+
+
 def run_scoring_batch(spark: SparkSession, messages: DataFrame, blacklist_lines: DataFrame, releases: DataFrame,
                       result_table: str, quarantine_table: str | None = None, release_id: int = 1,
                       constants: FeatureConstants = SHIPPED_CONSTANTS, tag: str | None = None) -> None:
     """Score the whole message log once into ``result_table``; safe to rerun.
 
     Rows of message ids already in the table are replaced, never duplicated. The
-    decoded log is persisted so the result and the quarantine come from one decode.
+    decoded log is stored once, so the result and the quarantine come from one decode.
     """
     require_table(spark, result_table)
     if quarantine_table:
         require_table(spark, quarantine_table)
     model = load_release(releases, release_id)
-    decoded = decoded_messages(messages).persist()
-    try:
-        scored = to_result_rows(score_records(decodable(decoded), read_blacklists(blacklist_lines), model, constants))
-        upsert_by_key(scored, result_table, ["message_id"], tag)
-        if quarantine_table:
-            bad = undecodable(decoded).select(
-                F.lit("transactions").alias("log"), "message_id", "publish_time", F.col("_error").alias("reason"),
-                "payload_bytes")
-            upsert_by_key(bad, quarantine_table, ["log", "message_id"], tag)
-    finally:
-        decoded.unpersist()
+    decoded = stored(decoded_messages(messages), "decoded-log")
+    scored = to_result_rows(score_records(decodable(decoded), read_blacklists(blacklist_lines), model, constants))
+    upsert_by_key(scored, result_table, ["message_id"], tag)
+    if quarantine_table:
+        upsert_by_key(quarantine_rows(decoded), quarantine_table, ["log", "message_id"], tag)
 
 
 def score_messages_job(spark: SparkSession, folder: str, release_id: int = 1) -> DataFrame:
@@ -115,7 +119,13 @@ def score_messages_job(spark: SparkSession, folder: str, release_id: int = 1) ->
                           read_table(spark, folder, "model_releases"), release_id)
 
 
+# The record columns that the verdict, the experiment hash, the features, the score and the reports read.
+SCORING_COLUMNS = ("trans_id", "account_id", "district_id", "card_id", "date", "type", "amount", "a2", "a4",
+                   "card_issued")
+
 
-def conform_result_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Scored rows of the message log conformed to the 48 result columns."""
-    return conform_result_rows(score_messages_job(spark, folder))
+def score_facts(spark: SparkSession, folder: str, release_id: int = 1) -> DataFrame:
+    """Scored messages with only the record columns that scoring reads, so the others are never decoded."""
+    records = decodable(decoded_messages(read_table(spark, folder, "txn_messages"), SCORING_COLUMNS))
+    return score_records(records, read_blacklists(read_table(spark, folder, "blacklist_lines")),
+                         load_release(read_table(spark, folder, "model_releases"), release_id))

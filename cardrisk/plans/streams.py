@@ -12,10 +12,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cardrisk.plans.scoring import run_scoring_batch
-from cardrisk.schemas import FRAUD_REPORT_SCHEMA, METRIC_TABLE_SCHEMA, SCORED_SCHEMA
+from cardrisk.plans import evaluation
+from cardrisk.plans.scoring import append_results, run_scoring_batch, score_messages_job
+from cardrisk.schemas import FRAUD_REPORT_SCHEMA, METRIC_TABLE_SCHEMA, RESULT_SCHEMA, SCORED_SCHEMA
 from cardrisk.session import fresh_path
-from cardrisk.sources.sinks import KEY_BUCKET, create_table
+from cardrisk.sources.sinks import KEY_BUCKET, append_to_table, create_table
 from cardrisk.sources.tables import read_table
 from cardrisk.streaming import jobs
 
@@ -77,6 +78,38 @@ def score_transactions_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _read(spark, results)
 
 
+def conform_result_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Append the scored messages to a table with exactly the 48 result columns, matched by name."""
+    results = _table(spark, fresh_path(spark, "conformed"), "results", RESULT_SCHEMA)
+    append_results(score_messages_job(spark, sf_dir), results)
+    return _read(spark, results)
+
+
+def fill_ground_truth(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score the message log into a result table and set its labels from the fraud reports."""
+    results = _table(spark, fresh_path(spark, "labelled"), "results", SCORED_SCHEMA)
+    append_results(score_messages_job(spark, sf_dir), results)
+    return evaluation.fill_ground_truth(spark, sf_dir, results)
+
+
+def _registry(spark: SparkSession, sf_dir: str) -> str:
+    """A registry table holding the releases of the folder, to which jobs append new ones."""
+    releases = read_table(spark, sf_dir, "model_releases")
+    registry = _table(spark, fresh_path(spark, "registry"), "model_releases", releases.schema)
+    append_to_table(releases, registry)
+    return registry
+
+
+def train_fraud_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train a model on the labelled messages and append it to the registry as a new release."""
+    return evaluation.train_fraud_model(spark, sf_dir, _registry(spark, sf_dir))
+
+
+def retrain_and_promote(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Retrain on reported and settled outcomes; append the model to the registry only if it beats all releases."""
+    return evaluation.retrain_and_promote(spark, sf_dir, _registry(spark, sf_dir))
+
+
 def log_metric_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = fresh_path(spark, "metric-stream")
     metrics = _table(spark, base, "metrics", METRIC_TABLE_SCHEMA)

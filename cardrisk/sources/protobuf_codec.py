@@ -42,9 +42,11 @@ _SPARK = {"long": T.LongType(), "string": T.StringType(), "float": T.DoubleType(
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def _class_builder(name: str, text: str = "STRING"):
+def _class_builder(name: str, text: str = "STRING", columns: Sequence[str] | None = None):
     """A function that builds the proto2 class of ``name`` from the field table.
 
+    With ``columns``, the class has only those fields and the required ones; protobuf
+    skips the others but still checks their wire format.
     The builder and the codec closures below refer to no module-level function, so
     Spark ships them to Python workers by value: executors need only ``protobuf``.
     """
@@ -59,6 +61,8 @@ def _class_builder(name: str, text: str = "STRING"):
                                                   package="cardrisk", syntax="proto2")
         msg = file.message_type.add(name=name)
         for number, (fname, kind) in enumerate(fields, start=1):
+            if columns is not None and fname not in columns and fname not in required:
+                continue
             msg.field.add(name=fname, number=number, type=proto_types[kind],
                           label=fdp.LABEL_REQUIRED if fname in required else fdp.LABEL_OPTIONAL)
         pool = descriptor_pool.DescriptorPool()
@@ -78,18 +82,19 @@ def wire_schema(name: str) -> list[tuple[str, str]]:
     return MESSAGES[name][0]
 
 
-def _decode_batches(name: str, passthrough: Sequence[str], payload_col: str):
-    fields = wire_schema(name)
-    build = _class_builder(name, text="BYTES")  # text that is not UTF-8 must not fail the row
+def _decode_batches(name: str, passthrough: Sequence[str], payload_col: str, fields: Sequence[tuple[str, str]]):
+    build = _class_builder(name, "BYTES", [f for f, _ in fields])  # text that is not UTF-8 must not fail the row
     arrow_types = [_ARROW[kind] for _, kind in fields]
+    names = [f for f, _ in fields]
+    # Field numbers run 1..n in the order of the field table; this maps them to output columns.
+    position = {number: names.index(f) for number, (f, _) in enumerate(wire_schema(name), start=1) if f in names}
     malformed, missing = MALFORMED, MISSING_REQUIRED
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pyarrow
         from google.protobuf.message import DecodeError
 
-        # One message object per task: parsing clears it first. Field numbers run
-        # 1..n in column order, so a field's number locates its column.
+        # One message object per task: parsing clears it first.
         m = build()()
         parse, initialized, present = m.ParseFromString, m.IsInitialized, m.ListFields
         for batch in batches:
@@ -107,23 +112,29 @@ def _decode_batches(name: str, passthrough: Sequence[str], payload_col: str):
                     errors[row] = missing
                     continue
                 for fd, value in present():
-                    cols[fd.number - 1][row] = value.decode("utf-8", "replace") if type(value) is bytes else value
+                    column = position.get(fd.number)  # none for a required field that is not asked for
+                    if column is not None:
+                        cols[column][row] = value.decode("utf-8", "replace") if type(value) is bytes else value
             arrays = [batch.column(c) for c in passthrough]
             arrays += [pyarrow.array(values, type=t) for values, t in zip(cols, arrow_types)]
             arrays.append(pyarrow.array(errors, type=pyarrow.string()))
-            yield pyarrow.RecordBatch.from_arrays(arrays, names=[*passthrough, *(f for f, _ in fields), "_error"])
+            yield pyarrow.RecordBatch.from_arrays(arrays, names=[*passthrough, *names, "_error"])
 
     return run
 
 
 def decode_raw(messages: DataFrame, name: str, passthrough: Sequence[str] = ("message_id", "publish_time"),
-               payload_col: str = "payload") -> DataFrame:
-    """Decode ``payload`` into one column per wire field (decimals stay text) plus ``_error``."""
+               payload_col: str = "payload", columns: Sequence[str] | None = None) -> DataFrame:
+    """Decode ``payload`` into one column per wire field (decimals stay text) plus ``_error``.
+
+    ``columns`` names the fields to decode, all without it.
+    """
+    fields = [(f, k) for f, k in wire_schema(name) if columns is None or f in columns]
     keep = [messages.schema[c] for c in passthrough]
-    out = T.StructType(keep + [T.StructField(f, _SPARK[k]) for f, k in wire_schema(name)]
+    out = T.StructType(keep + [T.StructField(f, _SPARK[k]) for f, k in fields]
                        + [T.StructField("_error", T.StringType())])
     return messages.select(*passthrough, payload_col).mapInArrow(
-        _decode_batches(name, tuple(passthrough), payload_col), out)
+        _decode_batches(name, tuple(passthrough), payload_col, fields), out)
 
 
 def type_decimal_text(c: F.Column) -> F.Column:
@@ -131,12 +142,17 @@ def type_decimal_text(c: F.Column) -> F.Column:
     return F.when(c.rlike(DECIMAL_TEXT), c.try_cast(DECIMAL))
 
 
-def decode_transactions(messages: DataFrame, passthrough: Sequence[str] = ("message_id", "publish_time")) -> DataFrame:
-    """Transaction payloads to the 36 typed record columns plus ``_error``; absent fields are null."""
-    raw = decode_raw(messages, TRANSACTION, passthrough)
+def decode_transactions(messages: DataFrame, passthrough: Sequence[str] = ("message_id", "publish_time"),
+                        columns: Sequence[str] | None = None) -> DataFrame:
+    """Transaction payloads to the 36 typed record columns plus ``_error``; absent fields are null.
+
+    ``columns`` names the record columns to decode, all without it.
+    """
+    raw = decode_raw(messages, TRANSACTION, passthrough, columns=columns)
     return raw.select(
         *passthrough,
-        *[type_decimal_text(F.col(n)).alias(n) if k == "decimal" else F.col(n) for n, k in RECORD_FIELDS],
+        *[type_decimal_text(F.col(n)).alias(n) if k == "decimal" else F.col(n) for n, k in RECORD_FIELDS
+          if columns is None or n in columns],
         "_error",
     )
 

@@ -193,6 +193,17 @@ def _upsert_buckets(spark: SparkSession, table: str, new_rows: DataFrame, new_ke
     return table_location(spark, table)
 
 
+def append_messages(encoded: DataFrame, log_path: str) -> None:
+    """Append rows with a ``payload`` to the message log at ``log_path``, with new ids and the current time."""
+    encoded.select(F.expr("uuid()").alias("message_id"), F.current_timestamp().alias("publish_time"),
+                   "payload").write.mode("append").parquet(log_path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def begun_before(spark: SparkSession, marker: str) -> bool:
     """Whether ``marker`` exists on shared storage; creates it if not."""
     jvm = spark.sparkContext._jvm

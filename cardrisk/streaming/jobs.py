@@ -27,15 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardrisk.functions.features import SHIPPED_CONSTANTS, FeatureConstants, make_features
-from cardrisk.functions.scoring import column_model_score, load_release
+from cardrisk.functions.scoring import load_release
 from cardrisk.operators import evaluation, models, monitoring
 from cardrisk.operators.experiments import assign_hash, group_of
 from cardrisk.plans.messages import metric_rows
-from cardrisk.plans.scoring import score_records, to_result_rows
+from cardrisk.plans.scoring import decodable, quarantine_rows, score_records, to_result_rows
 from cardrisk.schemas import ENVELOPE_SCHEMA, FRAUD_REPORT_SCHEMA, METRIC_TABLE_SCHEMA
 from cardrisk.sources.blacklists import read_blacklists
 from cardrisk.sources.protobuf_codec import decode_transactions
-from cardrisk.sources.sinks import append_to_table, begun_before, conform_to_table, require_table, upsert_by_key
+from cardrisk.sources.sinks import append_to_table, begun_before, require_table, upsert_by_key
 
 AVAILABLE_NOW = {"availableNow": True}
 WINDOW_SECONDS = 60
@@ -68,39 +68,45 @@ def _decoded_stream(stream: DataFrame) -> DataFrame:
     return decode_transactions(sized, ("message_id", "publish_time", "payload_bytes"))
 
 
-def _append_batches(table: str, checkpoint: str) -> Callable[[DataFrame, int], None]:
+def _append_batches(checkpoint: str, sinks: dict[str, Callable[[DataFrame], DataFrame]]
+                    ) -> Callable[[DataFrame, int], None]:
     """Append each micro-batch once, as plain batch writes that later upserts can replace.
 
-    A batch that was begun before (its marker exists) may be partly in the table, so it
-    replaces its own messages instead of appending.
+    ``sinks`` gives for each table the rows it takes from a decoded batch, which is
+    computed once for all of them. A batch that was begun before (its marker exists) may
+    be partly in the tables, so it replaces its own messages instead of appending.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        if begun_before(batch.sparkSession, f"{checkpoint}/begun/{batch_id}"):
-            upsert_by_key(batch, table, ["message_id"], tag=f"b{batch_id}")
-        else:
-            append_to_table(batch, table)
+        again = begun_before(batch.sparkSession, f"{checkpoint}/begun/{batch_id}")
+        batch = batch.persist()
+        try:
+            for table, rows in sinks.items():
+                if again:
+                    upsert_by_key(rows(batch), table, ["message_id"], tag=f"b{batch_id}")
+                else:
+                    append_to_table(rows(batch), table)
+        finally:
+            batch.unpersist()
     return write
 
 
-def _start(df: DataFrame, checkpoint: str, trigger: dict, table: str | None = None,
-           batch: Callable[[DataFrame, int], None] | None = None, mode: str = "append",
-           name: str | None = None) -> StreamingQuery:
+def _start(df: DataFrame, checkpoint: str, trigger: dict, batch: Callable[[DataFrame, int], None],
+           mode: str = "append") -> StreamingQuery:
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).trigger(**trigger)
-    if name:
-        w = w.queryName(name)
-    return w.foreachBatch(batch or _append_batches(table, checkpoint)).start()
+    return w.foreachBatch(batch).start()
 
 
 def score_transaction_stream(spark: SparkSession, log_path: str, blacklist_lines: DataFrame, releases: DataFrame,
                              result_table: str, checkpoint: str, quarantine_table: str | None = None,
                              glob: str | None = None, release_id: int = 1,
                              constants: FeatureConstants = SHIPPED_CONSTANTS, hash_key: str = "account_id",
-                             trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+                             trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Score the transaction log as it arrives and append result rows to ``result_table``.
 
     The result table must exist; rows are conformed to its columns by name. The
     blacklists are read and cached once when the query starts; each micro-batch
-    joins the cached lists. Undecodable payloads go to ``quarantine_table``.
+    joins the cached lists. Undecodable payloads go to ``quarantine_table``. Each
+    message is deduplicated and decoded once for both tables.
     """
     require_table(spark, result_table)
     if quarantine_table:
@@ -108,35 +114,29 @@ def score_transaction_stream(spark: SparkSession, log_path: str, blacklist_lines
     model = load_release(releases, release_id)
     lists = read_blacklists(blacklist_lines).persist()
     lists.count()
-    decoded = _decoded_stream(read_log_stream(spark, log_path, glob))
-    ok = decoded.filter(F.col("_error").isNull()).drop("_error")
-    scored = to_result_rows(score_records(ok, lists, model, constants, hash_key))
-    queries = [_start(conform_to_table(scored, result_table, ("trans_id",)), f"{checkpoint}/results", trigger,
-                      result_table)]
+
+    def results(decoded: DataFrame) -> DataFrame:
+        return to_result_rows(score_records(decodable(decoded), lists, model, constants, hash_key))
+
+    sinks = {result_table: results}
     if quarantine_table:
-        bad = decoded.filter(F.col("_error").isNotNull()).select(
-            F.lit("transactions").alias("log"), "message_id", "publish_time", F.col("_error").alias("reason"),
-            "payload_bytes")
-        queries.append(_start(conform_to_table(bad, quarantine_table), f"{checkpoint}/quarantine",
-                              trigger, quarantine_table))
-    return queries
+        sinks[quarantine_table] = quarantine_rows
+    decoded = _decoded_stream(read_log_stream(spark, log_path, glob))
+    return _start(decoded, f"{checkpoint}/results", trigger, _append_batches(f"{checkpoint}/results", sinks))
 
 
 def log_metric_stream(spark: SparkSession, log_path: str, metrics_table: str, checkpoint: str,
                       quarantine_table: str | None = None, glob: str | None = None,
-                      trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+                      trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Decode evaluation metrics as they arrive and append them to ``metrics_table``."""
     require_table(spark, metrics_table)
+    if quarantine_table:
+        require_table(spark, quarantine_table)
     rows = metric_rows(deduplicated(read_log_stream(spark, log_path, glob)), dedupe=False)
-    ok = rows.filter(F.col("_error").isNull()).select(*METRIC_TABLE_SCHEMA.fieldNames())
-    queries = [_start(conform_to_table(ok, metrics_table), f"{checkpoint}/metrics", trigger, metrics_table)]
+    sinks = {metrics_table: lambda decoded: decodable(decoded).select(*METRIC_TABLE_SCHEMA.fieldNames())}
     if quarantine_table:
-        bad = rows.filter(F.col("_error").isNotNull()).select(
-            F.lit("metrics").alias("log"), "message_id", "publish_time", F.col("_error").alias("reason"),
-            "payload_bytes")
-        queries.append(_start(conform_to_table(bad, quarantine_table), f"{checkpoint}/quarantine",
-                              trigger, quarantine_table))
-    return queries
+        sinks[quarantine_table] = lambda decoded: quarantine_rows(decoded, "metrics")
+    return _start(rows, f"{checkpoint}/metrics", trigger, _append_batches(f"{checkpoint}/metrics", sinks))
 
 
 def _upsert_batches(table: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
@@ -158,9 +158,9 @@ def windowed_message_counts_stream(spark: SparkSession, log_path: str, blacklist
     lists = read_blacklists(blacklist_lines).persist()
     lists.count()
     decoded = _decoded_stream(read_log_stream(spark, log_path, glob))
-    scored = score_records(decoded.filter(F.col("_error").isNull()).drop("_error"), lists, model)
+    scored = score_records(decodable(decoded), lists, model)
     counts = monitoring.windowed_counts(scored, seconds)
-    return _start(counts, checkpoint, trigger, batch=_upsert_batches(counts_table, ["window_start"]), mode="update")
+    return _start(counts, checkpoint, trigger, _upsert_batches(counts_table, ["window_start"]), mode="update")
 
 
 def fraud_report_stream_merge(spark: SparkSession, reports_path: str, label_table: str, checkpoint: str,
@@ -175,7 +175,7 @@ def fraud_report_stream_merge(spark: SparkSession, reports_path: str, label_tabl
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     labels = evaluation.latest_labels(reader.parquet(reports_path))
-    return _start(labels, checkpoint, trigger, batch=_upsert_batches(label_table, ["trans_id"]), mode="update")
+    return _start(labels, checkpoint, trigger, _upsert_batches(label_table, ["trans_id"]), mode="update")
 
 
 def metric_stream_latest(spark: SparkSession, log_path: str, latest_table: str, checkpoint: str,
@@ -190,7 +190,7 @@ def metric_stream_latest(spark: SparkSession, log_path: str, latest_table: str,
     out = agg.select("model_name", "version", "metric", F.col("_l.metric_value").alias("metric_value"),
                      F.col("_l.test_id").alias("test_id"), F.col("_l.test_time").alias("test_time"),
                      F.col("messages").cast("bigint"))
-    return _start(out, checkpoint, trigger, batch=_upsert_batches(latest_table, ["model_name", "version", "metric"]),
+    return _start(out, checkpoint, trigger, _upsert_batches(latest_table, ["model_name", "version", "metric"]),
                   mode="update")
 
 
@@ -206,7 +206,7 @@ def model_hot_reload_stream(spark: SparkSession, log_path: str, registry: Callab
     with the same releases; its output folder is overwritten, never appended twice.
     """
     decoded = _decoded_stream(read_log_stream(spark, log_path, glob))
-    msgs = make_features(assign_hash(decoded.filter(F.col("_error").isNull()).drop("_error")), constants)
+    msgs = make_features(assign_hash(decodable(decoded)), constants)
     w = F.window("publish_time", f"{int(seconds)} seconds")
     prepared = msgs.select("message_id", "publish_time", "trans_id", w.start.alias("window_start"),
                            group_of(F.col("experiment_group_hash")).alias("group_name"),
@@ -219,14 +219,11 @@ def model_hot_reload_stream(spark: SparkSession, log_path: str, registry: Callab
                 .write.mode("overwrite").parquet(snap)
         releases = spark.read.parquet(snap)
         with_release = models.current_release(batch, releases)
-        params = releases.select(F.col("release_id").alias("_rid"), F.col("intercept").alias("_b"),
-                                 F.col("weights").alias("_w"))
-        scored = with_release.join(F.broadcast(params), F.col("release_id") == F.col("_rid"), "left").withColumn(
-            "is_fraud_prediction", column_model_score(F.col("_b"), F.col("_w")))
+        scored = models.score_with_release_column(with_release, releases)
         scored.select("message_id", "window_start", "group_name", F.col("release_id").cast("bigint"),
                       "is_fraud_prediction").write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
 
-    return _start(prepared, checkpoint + "/query", trigger, batch=write)
+    return _start(prepared, checkpoint + "/query", trigger, write)
 
 
 def _has_parquet(spark: SparkSession, path: str) -> bool:

@@ -43,3 +43,19 @@ def test_constants_refuse_a_zero_deviation():
         replace(SHIPPED_CONSTANTS, amount=Stats(1.0, 0.0)).check()
     with pytest.raises(ValueError):
         replace(SHIPPED_CONSTANTS, card_age=Stats(1.0, float("nan"))).check()
+
+
+def test_many_types_are_joined_instead_of_inlined(spark, small, monkeypatch):
+    from cardrisk.functions.features import make_features
+
+    folder = small
+    path = records.refit_feature_constants(spark, folder).inputFiles()[0].rsplit("/", 1)[0]
+    inlined = records.load_constants(spark, path)
+    monkeypatch.setattr(stats, "INLINE_TYPES", 1)
+    joined = records.load_constants(spark, path)
+    assert isinstance(inlined.type_encoding, dict) and not isinstance(joined.type_encoding, dict)
+    rows = records.records(spark, folder)
+    want, got = (make_features(rows, c).select("trans_id", "card_id", "type", "f_type") for c in (inlined, joined))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    again = stats.constants_table(spark, joined)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, spark.read.parquet(path).collect()))

@@ -149,10 +149,11 @@ def odd_txns():
 def test_validate_bank_txns(spark):
     txns = spark.createDataFrame(odd_txns(), TXN)
     accounts = spark.createDataFrame([(10,), (11,)], "account_id bigint")
-    got = sorted((r.trans_id, tuple(r.reasons)) for r in quality.validate_bank_txns(txns, accounts).collect())
+    checked = quality.checked_bank_txns(txns, accounts)
+    got = sorted((r.trans_id, tuple(r.reasons)) for r in quality.failing_bank_txns(checked).collect())
     assert got == [(1, ("duplicate",)), (2, ("bad_date", "null_amount")),
                    (3, ("non_positive_amount", "unknown_type")), (4, ("unknown_account",))]
-    passing = quality.passing_bank_txns(txns, accounts).collect()
+    passing = quality.passing_bank_txns(checked).collect()
     assert [r.trans_id for r in passing] == [1]
 
 

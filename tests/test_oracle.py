@@ -15,6 +15,7 @@ CASES = {
     "fit_daily_spend": (bank.fit_daily_spend, bank.DAILY_SPEND_SQL),
     "account_daily_spend": (bank.account_daily_spend, bank.ACCOUNT_DAILY_SPEND_SQL),
     "per_account_spend_ratio": (bank.per_account_spend_ratio, bank.PER_ACCOUNT_SPEND_RATIO_SQL),
+    "account_velocity_features": (bank.account_velocity_features, bank.ACCOUNT_VELOCITY_SQL),
     "experiment_hash": (bank.experiment_hash, bank.EXPERIMENT_HASH_SQL),
     "experiment_split": (bank.experiment_split, bank.EXPERIMENT_SPLIT_SQL),
     "experiment_balance_check": (bank.experiment_balance_check, bank.EXPERIMENT_BALANCE_CHECK_SQL),

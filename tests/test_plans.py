@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from cardrisk.operators.flatten import account_profile
 from cardrisk.plans import bank, evaluation, messages, records, scoring
+from cardrisk.sources.tables import read_bank_tables
 
 
 def _plan(df) -> str:
@@ -40,7 +42,9 @@ def _read_schemas(df, capsys) -> list[set[str]]:
 
 
 def test_flatten_scans_read_only_the_columns_they_use(spark, small, capsys):
-    schemas = _read_schemas(records.flatten_transactions(spark, small), capsys)
+    t = read_bank_tables(spark, small)
+    profile = account_profile(*[t[n] for n in ("accounts", "districts", "dispositions", "cards", "loans")])
+    schemas = _read_schemas(profile, capsys)
     accounts = [s for s in schemas if "frequency" in s]
     loans = [s for s in schemas if "payments" in s]
     dispositions = [s for s in schemas if "disp_id" in s and "card_id" not in s and "issued" not in s]

@@ -103,22 +103,16 @@ def test_bank_quarantine_splits_failing_and_passing_rows(spark, data_dir):
     from cardrisk.plans import bank
 
     folder = os.path.join(data_dir, "odd")
-    schema = T.StructType([T.StructField("trans_id", T.LongType()), T.StructField("account_id", T.LongType()),
-                           T.StructField("date", T.LongType()), T.StructField("type", T.StringType()),
-                           T.StructField("amount", T.DecimalType(18, 4)),
-                           T.StructField("reasons", T.ArrayType(T.StringType()))])
-    table = f"bank_quarantine_{uuid.uuid4().hex[:8]}"
-    create_table(spark, table, schema, fresh_path(spark, "bank-quarantine"))
-    passing = bank.quarantine_bank_txns(spark, folder, table).collect()
-
-    spark.catalog.refreshTable(table)
-    stored = sorted(map(repr, spark.table(table).collect()))
-    assert stored and stored == sorted(map(repr, bank.validate_bank_txns(spark, folder).collect()))
-    failing_ids = {r.trans_id for r in spark.table(table).collect() if r.reasons != ["duplicate"]}
-    passing_ids = [r.trans_id for r in passing]
-    assert len(passing_ids) == len(set(passing_ids)) and not failing_ids & set(passing_ids)
-    total_ids = {r.trans_id for r in spark.read.parquet(os.path.join(folder, "bank_txns.parquet")).collect()}
-    assert set(passing_ids) | failing_ids == total_ids
+    quarantine, passed = fresh_path(spark, "bank-quarantine"), fresh_path(spark, "bank-passed")
+    returned = bank.validate_bank_txns(spark, folder, quarantine, passed)
+
+    failing = spark.read.parquet(quarantine).collect()
+    assert failing and sorted(map(repr, failing)) == sorted(map(repr, returned.collect()))
+    stored = spark.read.parquet(os.path.join(folder, "bank_txns.parquet"))
+    passing = spark.read.parquet(passed)
+    assert passing.count() + len(failing) == stored.count()
+    assert passing.select(stored.columns).exceptAll(stored).isEmpty()
+    assert passing.count() == passing.select("trans_id").distinct().count()
 
 
 def test_rejected_blacklist_lines_and_metric_reports_are_reported(spark, data_dir):
