@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.llm.staging import staged
+from cardrisk.session import stored
 
 
 def _stars(edges: DataFrame) -> DataFrame:
@@ -25,17 +25,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = (edges.where("a IS NOT NULL AND b IS NOT NULL AND a <> b")
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    links = staged(links, "links")
+    links = stored(links, "links")
     before = None
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (_stars(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .where("a <> b").distinct())
-        large = staged(large, "links")
+        large = stored(large, "links")
         joined = _stars(large)
         small = (joined.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .union(joined.select("a", F.col("low").alias("b"))).distinct())
-        links = staged(small, "links")
+        links = stored(small, "links")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or state[0] == 0:
             break

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.llm.staging import staged
 from cardrisk.llm.words import mixed, word_hashes
+from cardrisk.session import stored
 
 MASKS = ("110110101011", "101011011011", "111001011101")  # 1: the word counts, 0: any word
 OVERLAP_WORDS = 20
@@ -101,11 +101,11 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text").dropna()
-    item_seeds = staged(_seed_rows(items, "item_id").withColumnRenamed("place", "item_place"), "benchmark-seeds")
+    item_seeds = stored(_seed_rows(items, "item_id").withColumnRenamed("place", "item_place"), "benchmark-seeds")
     allowed = spark.sparkContext.broadcast(_seed_filter(item_seeds))
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
     hits = _seed_rows(texts, "text_key", allowed)
-    aligned = staged(hits.join(item_seeds, "seed")
+    aligned = stored(hits.join(item_seeds, "seed")
                      .select("text_key", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct(), "alignments")
 
     @F.pandas_udf("double")
@@ -118,7 +118,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     matched = (aligned.join(texts, "text_key").join(items.withColumnRenamed("text", "item"), "item_id")
                .withColumn("overlap", agreed(F.col("text").cast("binary"), F.col("item").cast("binary"), "shift"))
                .where(F.col("overlap") >= OVERLAP_SHARE))
-    return staged(matched.groupBy("text_key").agg(F.array_sort(F.collect_set("item_id")).alias("items"),
+    return stored(matched.groupBy("text_key").agg(F.array_sort(F.collect_set("item_id")).alias("items"),
                                                   F.max("overlap").alias("best_overlap")), "leaks")
 
 

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.llm.components import connected_components
-from cardrisk.llm.staging import staged
 from cardrisk.llm.tiles import crossing, forest, map_tiles, tiled
 from cardrisk.llm.words import mixed
+from cardrisk.session import stored
 
 TABLES = 6
 HASHES = 3
@@ -127,19 +127,19 @@ def embedding_groups(embeddings: DataFrame, least: float = 0.98) -> DataFrame:
     rows = embeddings.select("vec_id", "embedding", "label").distinct()
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.coalesce(sound, F.lit(False))
-    keyed = staged(rows.select("vec_id", "embedding", F.col("label").cast("long").alias("label"),
+    keyed = stored(rows.select("vec_id", "embedding", F.col("label").cast("long").alias("label"),
                                F.when(usable, F.xxhash64("label", "embedding")).alias("same")), "vectors")
     distinct = (keyed.where("same IS NOT NULL").groupBy("same")
                 .agg(F.min("vec_id").alias("node"), F.first("label").alias("label"), F.first("embedding").alias("embedding"),
                      F.count("*").alias("copies")))
-    hashed = staged(distinct.select("node", "label", "embedding", "copies")
+    hashed = stored(distinct.select("node", "label", "embedding", "copies")
                     .mapInArrow(_hashed, "node long, copies long, unit array<double>, keys array<long>"), "hashed-vectors")
     filed = hashed.select("node", F.explode(F.array_distinct("keys")).alias("bucket"))
-    found = staged(map_tiles(tiled(filed, "bucket", "node", details=hashed), "bucket", _linked_in_tile(least),
+    found = stored(map_tiles(tiled(filed, "bucket", "node", details=hashed), "bucket", _linked_in_tile(least),
                              "node long, links long, root long"), "vector-links")
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    named = staged(keyed.where("same IS NOT NULL").groupBy("same").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    named = stored(keyed.where("same IS NOT NULL").groupBy("same").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
                    .join(links, "node", "left").join(groups, "node", "left")
                    .select(F.col("same").alias("group"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                            F.coalesce("component", "node").alias("component_id")), "vector-groups")

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.llm.staging import staged
+from cardrisk.session import stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 
@@ -53,10 +53,10 @@ def source_targets(sized: DataFrame, settings: MixSettings) -> DataFrame:
     weight among the rest until no target is above its cap. Returns ``source, place,
     source_size, target, blocks``.
     """
-    sums = staged(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
+    sums = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
     ranked = sums.withColumn("place", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1)
     weights = F.array(*[F.lit(w) for w in settings.weights])
-    weighed = staged(ranked.withColumn("weight", F.get(weights, F.col("place") % len(settings.weights)))
+    weighed = stored(ranked.withColumn("weight", F.get(weights, F.col("place") % len(settings.weights)))
                      .withColumn("most", F.col("source_size") * F.lit(settings.cap)), "weights")
     whole = weighed.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0] * settings.total
     level, capped = 0.0, -1
@@ -66,7 +66,7 @@ def source_targets(sized: DataFrame, settings: MixSettings) -> DataFrame:
         if held[0] == capped or not held[2]:
             break
         capped, level = held[0], (whole - (held[1] or 0.0)) / held[2]
-    return staged(weighed.select(
+    return stored(weighed.select(
         "source", "place", "source_size", F.least("most", F.col("weight") * F.lit(level)).alias("target"),
         F.ceil(F.greatest("source_size", F.lit(1)) / settings.block_words).alias("blocks")), "targets")
 
@@ -120,7 +120,7 @@ def draw_blocks(sized: DataFrame, targets: DataFrame, settings: MixSettings) ->
              .withColumn("before", F.sum("words").over(turn.rowsBetween(Window.unboundedPreceding, -1)))
              .withColumn("left", F.col("quota") - F.coalesce("before", F.lit(0)))
              .where("left > 0 AND words > 0"))
-    lined = staged(lined.select("place", "block", "pass", "left", (F.col("words") > F.col("left")).alias("cut")), "drawn")
+    lined = stored(lined.select("place", "block", "pass", "left", (F.col("words") > F.col("left")).alias("cut")), "drawn")
     # The last block of a source is taken up to the document that comes closest to the target.
     within = Window.partitionBy("place", "pass").orderBy("order").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     ends = (rows.join(lined.where("cut"), ["place", "block"])
@@ -135,7 +135,7 @@ def draw_blocks(sized: DataFrame, targets: DataFrame, settings: MixSettings) ->
     shares = shard_quotas(drawn.groupBy("place").agg(F.count("*").alias("blocks")), shards, settings.seed)
     seats = (shares.select("place", "shard", F.explode(F.sequence(F.lit(1), F.col("blocks"))))
              .select("place", "shard", F.row_number().over(Window.partitionBy("place").orderBy("shard")).alias("nth")))
-    return staged(drawn.join(seats, ["place", "nth"])
+    return stored(drawn.join(seats, ["place", "nth"])
                   .groupBy("place", "block")
                   .agg(F.array_sort(F.collect_list(F.struct("pass", "shard", "end"))).alias("draws")), "draws")
 
@@ -148,7 +148,7 @@ def mix_plan(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFram
     take or leave at no cost. A null source is a source of its own. Rows that repeat in
     full are taken alike. The same rows and settings always give the same plan.
     """
-    sized = staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _order(settings.seed).alias("order")), "sizes")
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _order(settings.seed).alias("order")), "sizes")
     targets = source_targets(sized, settings)
     return _placed(sized, targets, draw_blocks(sized, targets, settings)).select(
         "doc_id", "size", "source_size", "target", "shards")
@@ -169,7 +169,7 @@ def mix_documents(docs: DataFrame, settings: MixSettings = MixSettings()) -> Dat
     """
     columns = docs.columns
     keyed = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _order(settings.seed).alias("order"))
-    sized = staged(keyed, "sizes")
+    sized = stored(keyed, "sizes")
     targets = source_targets(sized, settings)
     draws = draw_blocks(sized, targets, settings)
     rows = docs.select(F.struct(*columns).alias("row"), "source", _order(settings.seed).alias("order"))

@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.llm.staging import staged
 from cardrisk.llm.suffix_array import suffix_array
 from cardrisk.llm.tiles import dealt, gathered, groups
 from cardrisk.llm.words import BASE, INVERSE, powers, mixed
+from cardrisk.session import stored
 from cardrisk.operators.joins import bounded_broadcast
 
 LENGTH = 400
@@ -182,13 +182,13 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_runs(texts: DataFrame) -> DataFrame:
     """``text_key, runs``: where strings start in each text that also start elsewhere in ``texts``."""
-    pieces = staged(texts.mapInArrow(_pieces, "text_key long, mark_hash long, content long, first int, last int, mark int"), "pieces")
-    contents = staged(pieces.groupBy("mark_hash", "content").agg(
+    pieces = stored(texts.mapInArrow(_pieces, "text_key long, mark_hash long, content long, first int, last int, mark int"), "pieces")
+    contents = stored(pieces.groupBy("mark_hash", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("text_key", "first", "last", "mark")).alias("spot")), "contents")
     asked = (dealt(contents.select("mark_hash", "content", "spot.*"), "mark_hash", "content")
              .groupBy("text_key")
              .agg(F.collect_list(F.struct("mark_hash", "content", "tile_a", "tile_b", "first", "last", "mark")).alias("spots")))
-    asked = staged(asked, "asked-pieces")
+    asked = stored(asked, "asked-pieces")
     needed = bounded_broadcast(asked.select("text_key"))
     sources = texts.join(needed, "text_key").dropDuplicates(["text_key"])
     data = (sources.join(asked, "text_key").select("text", "spots")
@@ -196,8 +196,8 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     sorted_runs = gathered(data, "mark_hash").mapInArrow(_sorted_tiles, "content long, from int, to int")
     copied = contents.where("copies > 1").select(
         "content", F.lit(0).alias("from"), (F.col("spot.last") - F.col("spot.first")).alias("to"))
-    found = staged(sorted_runs.union(copied).distinct(), "repeated-starts")
-    return staged(pieces.select("text_key", "content", "first").join(found, "content")
+    found = stored(sorted_runs.union(copied).distinct(), "repeated-starts")
+    return stored(pieces.select("text_key", "content", "first").join(found, "content")
                   .groupBy("text_key")
                   .agg(F.collect_set(F.struct((F.col("first") + F.col("from")).alias("from"), (F.col("first") + F.col("to")).alias("to")))
                        .alias("runs")), "repeated-runs")

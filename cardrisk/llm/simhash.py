@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.llm.components import connected_components
-from cardrisk.llm.staging import staged
 from cardrisk.llm.tiles import crossing, forest, map_tiles, tiled
+from cardrisk.session import stored
 
 HASH_SEED = 42
 
@@ -105,12 +105,12 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     any other. Repeated rows stay and share their group; rows without an id never name a
     group. Other columns of ``docs`` are ignored.
     """
-    prints = staged(with_fingerprints(docs, id_col, text_col, shingle), "fingerprints")
+    prints = stored(with_fingerprints(docs, id_col, text_col, shingle), "fingerprints")
     grouped = link_fingerprints(prints, max_bits, blocks)
     firsts = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     named = firsts.join(grouped, "fp", "left").select("fp", "first_id", F.coalesce("component", "fp").alias("component"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = staged(named.join(names, "component").select("fp", "component_id"), "groups")
+    labels = stored(named.join(names, "component").select("fp", "component_id"), "groups")
     return (prints.join(labels, "fp")
             .select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id",
                     (F.col("doc_id") == F.col("component_id")).alias("kept")))
@@ -122,12 +122,12 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, b
     Groups are those of ``simhash_groups``. Rows without an id are kept only from groups in
     which no row has one; of rows repeated in full, one stays.
     """
-    prints = staged(with_fingerprints(docs, "doc_id", "text", shingle), "fingerprints")
+    prints = stored(with_fingerprints(docs, "doc_id", "text", shingle), "fingerprints")
     grouped = link_fingerprints(prints, max_bits, blocks)
     copies = (prints.join(grouped, "fp", "left")
               .groupBy(F.coalesce("component", "fp").alias("component"), "doc_id", "text_key").agg(F.count("*").alias("copies")))
     first = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_key", "copies")).alias("first")
-    kept = staged(copies.groupBy("component").agg(first)
+    kept = stored(copies.groupBy("component").agg(first)
                   .select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key"), "first.copies"), "survivors")
 
     def rows(chosen: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def test_every_stage_keeps_the_columns_and_takes_effect(spark, data_dir, tables)
     counts = []
     for name, stage in corpus_pipeline.STAGES:
         before = docs
-        docs = corpus_pipeline.staged(stage(spark, docs, folder), "test-stage")
+        docs = corpus_pipeline.stored(stage(spark, docs, folder), "test-stage")
         assert docs.columns == before.columns, name
         counts.append(docs.count())
     assert 0 < counts[2] < counts[1] < counts[0] and counts[3] == counts[2] < counts[4]
