@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from cardrisk.llm.words import mixed, word_hashes
 from cardrisk.session import stored
 
-MASKS = ("110110101011", "101011011011", "111001011101")  # 1: the word counts, 0: any word
+# 1: the word counts, 0: any word. However the substitutions that the overlap rule accepts are placed, one mask avoids them.
+MASKS = ("1101111", "111010011", "11100100011")
+SHORTEST_ITEM = 12
 OVERLAP_WORDS = 20
 OVERLAP_SHARE = 0.8
 FILTER_BITS = 25
@@ -38,13 +40,14 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.concatenate(places)
 
 
-def _seed_rows(texts: DataFrame, key: str, allowed=None) -> DataFrame:
-    """``key, seed, place`` of the texts' seeds, or of those that ``allowed`` may contain."""
+def _seed_rows(texts: DataFrame, key: str, allowed=None, least: int = 0) -> DataFrame:
+    """``key, seed, place`` of seeds in texts of ``least`` words or more, or of those that ``allowed`` may contain."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, hashes, places = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                seed, place = seeds(word_hashes(text.as_py() or b""))
+                words = word_hashes(text.as_py() or b"")
+                seed, place = seeds(words if len(words) >= least else words[:0])
                 if allowed is not None:
                     hit = _may_contain(allowed.value, seed)
                     seed, place = seed[hit], place[hit]
@@ -97,11 +100,11 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``text_key`` is the xxhash64 of the text, so exact copies share a row. An item is in a text if,
     along a seed hit, at least ``OVERLAP_SHARE`` of ``OVERLAP_WORDS`` consecutive words agree (of all
-    words of a shorter item). Items shorter than a mask can't be told from chance and never match.
+    words of a shorter item). Items under ``SHORTEST_ITEM`` words can't be told from chance and never match.
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text").dropna()
-    item_seeds = stored(_seed_rows(items, "item_id").withColumnRenamed("place", "item_place"), "benchmark-seeds")
+    item_seeds = stored(_seed_rows(items, "item_id", least=SHORTEST_ITEM).withColumnRenamed("place", "item_place"), "benchmark-seeds")
     allowed = spark.sparkContext.broadcast(_seed_filter(item_seeds))
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
     hits = _seed_rows(texts, "text_key", allowed)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
 import re
 
-from cardrisk.llm.decontamination import contaminated_documents, drop_contaminated
+from cardrisk.llm.decontamination import MASKS, contaminated_documents, drop_contaminated
 
 
 def slow_leak(text, item):
@@ -40,8 +42,14 @@ def test_leaks_with_substituted_words_are_found(spark, documents):
     expected = {i: {n for n, item in enumerate(items) if slow_leak(text, " ".join(item))} for i, text in rows}
     for row in found:
         assert set(row["items"] or []) <= expected[row.doc_id] and row.contaminated == bool(row["items"])
-    missed = sum(set(r["items"] or []) != expected[r.doc_id] for r in found)
-    assert missed <= 2  # heavily edited passages may share no seed
+    assert all(set(r["items"] or []) == expected[r.doc_id] for r in found)
     clean = drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns and clean.count() == sum(not r.contaminated for r in found)
     assert contaminated_documents(docs, benchmark.limit(0)).where("contaminated").count() == 0
+
+
+def test_every_accepted_substitution_leaves_a_seed():
+    for width in range(12, 21):
+        for changed in itertools.combinations(range(width), width - math.ceil(0.8 * width)):
+            assert any(all(mask[i - start] == "0" for i in changed if 0 <= i - start < len(mask))
+                       for mask in MASKS for start in range(width - len(mask) + 1)), (width, changed)
