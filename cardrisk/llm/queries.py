@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import decontamination, embedding_dedup, mixing, passages, quality, repeated_bytes, secret_scan, simhash, toxicity
+from cardrisk.llm import (clustering, decontamination, embedding_dedup, mixing, passages, quality, ranked_search, repeated_bytes,
+                          secret_scan, simhash, top_matches, toxicity)
 from cardrisk.sources.tables import read_table
 
 
@@ -53,3 +54,21 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bytes_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur elsewhere."""
     return repeated_bytes.remove_repeated_bytes(read_table(spark, sf_dir, "documents")).drop("kept")
+
+
+def nearest_by_inner_product(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 embeddings with the highest whole-number inner product for every 20th one."""
+    vectors = top_matches.sparse_vectors(read_table(spark, sf_dir, "embeddings"))
+    queries = vectors.where(F.col("vec_id") % 20 == 0).withColumnRenamed("vec_id", "query_id")
+    return top_matches.top_matches(queries, vectors, k=20)
+
+
+def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that rank highest for the text of each benchmark item."""
+    items = read_table(spark, sf_dir, "benchmark").withColumnRenamed("item_id", "query_id")
+    return ranked_search.ranked_texts(items, read_table(spark, sf_dir, "documents"), k=10).withColumnRenamed("query_id", "item_id")
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Embeddings in 16 clusters, with their distance to the centroid."""
+    return clustering.cluster_vectors(clustering.whole_vectors(read_table(spark, sf_dir, "embeddings"), size=64, scale=64))
