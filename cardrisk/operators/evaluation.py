@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardrisk.operators.joins import bounded_broadcast
 from cardrisk.session import shared_dir
 
 THRESHOLDS: tuple[float, ...] = tuple(round(0.05 * i, 2) for i in range(1, 20))
@@ -93,7 +94,7 @@ def _auc_from_counts(counts: DataFrame, groups: Sequence[str], score: str) -> Da
     # One row per range partition and group: small enough to order in one window and broadcast.
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_part_neg").over(before), F.lit(0))).drop("_part_neg")
-    joined = with_local.join(F.broadcast(offsets), ["_part", *groups])
+    joined = with_local.join(bounded_broadcast(offsets), ["_part", *groups])
     below = F.col("_offset") + F.col("_below_local")
     out = joined.groupBy(*groups).agg(
         F.sum(F.col("_pos") * (below + F.col("_neg") / F.lit(2.0))).alias("_u"),

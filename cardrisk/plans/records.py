@@ -29,13 +29,15 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_transactions(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Write the 36-column records sorted by trans_id and return the written table in that order.
+    """Write the 36-column records sorted by trans_id and return the written table.
+
+    Its files follow each other by name and each is sorted; sort again where a query needs the order.
 
     The Parquet folder ``path`` must be new; without it one is made below the shared folder.
     """
     path = path or fresh_path(spark, "flattened-transactions")
     flatten.write_sorted_records(records(spark, folder), path)
-    return flatten.sort_records(spark.read.parquet(path))
+    return spark.read.parquet(path)
 
 
 def backfill_quota(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:

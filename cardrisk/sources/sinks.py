@@ -21,6 +21,7 @@ Both are idempotent: a rerun with the same input leaves the same rows.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,6 +92,36 @@ def append_to_table(df: DataFrame, table: str, required_not_null: tuple[str, ...
     conform_to_table(df, table, required_not_null).write.insertInto(table)
 
 
+def append_batch(df: DataFrame, table: str, batch: str) -> None:
+    """Append ``df`` to an unpartitioned ``table`` once, however often the named ``batch`` is tried.
+
+    The rows need no key. They are written to a folder of the attempt, which then takes the
+    batch's name in one rename, so an interrupted write is never seen. Its files then move
+    into the table one by one. A repeated batch finds its folder: it writes nothing and moves
+    only the files still there. Readers skip these folders, whose names begin with ``_``.
+    """
+    spark = df.sparkSession
+    rows = conform_to_table(df, table)
+    location = table_location(spark, table).rstrip("/")
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    named = hadoop_path(f"{location}/_batches/{batch}")
+    files = named.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(named):
+        attempt = f"{location}/_attempts/{uuid.uuid4().hex}"
+        rows.write.parquet(attempt)
+        files.mkdirs(named.getParent())
+        _rename(files, hadoop_path(attempt), named)
+    for status in files.listStatus(named):
+        if not status.getPath().getName().startswith("_"):
+            _rename(files, status.getPath(), hadoop_path(location, status.getPath().getName()))
+    spark.catalog.refreshTable(table)
+
+
+def _rename(files, source, target) -> None:
+    if not files.rename(source, target):
+        raise OSError(f"can't move {source} to {target}")
+
+
 def create_table(spark: SparkSession, table: str, schema: T.StructType, location: str,
                  partition_by: tuple[str, ...] = (), bucket_keys: Sequence[str] = (), buckets: int = 0) -> None:
     """Create an external Parquet table at ``location`` (the first version folder).

@@ -5,7 +5,8 @@ the state store (with no watermark, so late messages are never dropped), and reu
 the batch operators unchanged. Sinks are exactly-once across restarts:
 
 * appends are batch writes of each micro-batch into an existing Parquet table, which
-  upserts may change between runs; a replayed batch replaces its own messages;
+  upserts may change between runs; a replayed batch replaces its own messages, or, in
+  a table without message ids, adds only those of its files that are missing;
 * continuously updated tables (labels, latest metrics, window counts) take the
   changed rows of each micro-batch and replace them by key, which a replayed batch
   repeats with the same result;
@@ -20,6 +21,7 @@ for a continuous run. Deduplication state grows with the number of message ids;
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +37,7 @@ from cardrisk.plans.scoring import decodable, quarantine_rows, score_records, to
 from cardrisk.schemas import ENVELOPE_SCHEMA, FRAUD_REPORT_SCHEMA, METRIC_TABLE_SCHEMA
 from cardrisk.sources.blacklists import read_blacklists
 from cardrisk.sources.protobuf_codec import decode_transactions
-from cardrisk.sources.sinks import append_to_table, begun_before, require_table, upsert_by_key
+from cardrisk.sources.sinks import append_batch, append_to_table, begun_before, require_table, upsert_by_key
 
 AVAILABLE_NOW = {"availableNow": True}
 WINDOW_SECONDS = 60
@@ -74,14 +76,21 @@ def _append_batches(checkpoint: str, sinks: dict[str, Callable[[DataFrame], Data
 
     ``sinks`` gives for each table the rows it takes from a decoded batch, which is
     computed once for all of them. A batch that was begun before (its marker exists) may
-    be partly in the tables, so it replaces its own messages instead of appending.
+    be partly in the tables, so it replaces its own messages instead of appending. Tables
+    without a ``message_id`` take each batch under a name of its own.
     """
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
     def write(batch: DataFrame, batch_id: int) -> None:
         again = begun_before(batch.sparkSession, f"{checkpoint}/begun/{batch_id}")
         batch = batch.persist()
         try:
+            if again:
+                batch.count()  # the stream's state must advance even if all rows are in the tables
             for table, rows in sinks.items():
-                if again:
+                if "message_id" not in batch.sparkSession.table(table).columns:
+                    append_batch(rows(batch), table, f"{stream}-{batch_id}")
+                elif again:
                     upsert_by_key(rows(batch), table, ["message_id"], tag=f"b{batch_id}")
                 else:
                     append_to_table(rows(batch), table)

@@ -57,9 +57,10 @@ def test_job_equals_reference_sql(spark, folder, name):
     assert ok, message
 
 
-def test_flatten_is_sorted(spark, small):
-    ids = [r.trans_id for r in records.flatten_transactions(spark, small).select("trans_id").collect()]
-    assert ids == sorted(ids)
+def test_the_flattened_table_is_written_in_order(spark, small):
+    files = sorted(records.flatten_transactions(spark, small).inputFiles())
+    ids = [r.trans_id for f in files for r in spark.read.parquet(f).select("trans_id").coalesce(1).collect()]
+    assert len(ids) == records.records(spark, small).count() and ids == sorted(ids)
 
 
 def test_backfill_quota_takes_the_first_rows(spark, small):
