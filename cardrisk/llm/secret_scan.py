@@ -2,10 +2,11 @@
 
 Besides fixed patterns, source and configuration lines are lexed into name-literal
 pairs: ``NAME = "literal"``, ``name: literal``, ``"name": "literal"``, ``export NAME=literal``.
-A right-hand side that is itself a name takes that name's last literal (constants
-propagate), and adjacent quoted pieces joined by ``+`` count as one literal. A pair is a
-secret when the words of its target name are sensitive and the literal looks random
-enough; the more telling the name, the less randomness is asked for.
+A right-hand side that is itself a name takes that name's literal (constants propagate,
+also from further down), and the literal is what is reported. Adjacent quoted pieces
+joined by ``+`` count as one literal. A pair is a secret when the words of its target
+name are sensitive and the literal looks random enough; the more telling the name, the
+less randomness is asked for.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -44,7 +46,6 @@ _ASSIGNMENT = re.compile(
                 |[^\s"',;(){}\[\]]+)""", re.VERBOSE)
 _PIECES = re.compile(r"\"((?:[^\"\\\n]|\\.)*)\"|'((?:[^'\\\n]|\\.)*)'")
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_.]*\Z")
 
 
 def name_score(name: str) -> float:
@@ -65,22 +66,39 @@ def literal_score(literal: str) -> float:
 
 
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
-    """Spans of the literals, or of the constants' names, that sensitive names are given."""
-    constants: dict[str, str] = {}
-    found = []
+    """Spans of the literals that sensitive names are given, directly or through constants."""
+    pairs: list[tuple[str, bool, int, int]] = []  # literal, whether it is a bare word, start, end
+    targets: list[str] = []
+    given: dict[str, list[int]] = {}              # the pairs that set each name, in order
     for pair in _ASSIGNMENT.finditer(text):
-        name, raw = pair["name"], pair["value"]
+        raw = pair["value"]
         start, end = pair.span("value")
         if raw[0] in "\"'":
-            literal = "".join(a or b for a, b in _PIECES.findall(raw))
-            start, end = start + 1, end - 1
+            pairs.append(("".join(a or b for a, b in _PIECES.findall(raw)), False, start + 1, end - 1))
         else:
-            literal = constants.get(raw, raw) if _IDENTIFIER.match(raw) else raw
-        constants[name] = literal
+            pairs.append((raw, True, start, end))
+        given.setdefault(pair["name"], []).append(len(targets))
+        targets.append(pair["name"])
+
+    def source(at: int) -> int | None:
+        """The pair that holds the literal: names lead to where they were last set, or else are set next."""
+        seen = {at}
+        while pairs[at][1] and pairs[at][0] in given:
+            places = given[pairs[at][0]]
+            at = places[max(bisect_left(places, at) - 1, 0)]
+            if at in seen:
+                return None  # names that only name each other
+            seen.add(at)
+        return at
+
+    found = set()
+    for number, name in enumerate(targets):
         target = name_score(name)
-        if target >= 1.5 and end > start and target + literal_score(literal) >= NEEDED_SCORE + 1.5 * (literal is raw and raw.isalpha()):
-            found.append((start, end))
-    return found
+        if target >= 1.5 and (held := source(number)) is not None:
+            literal, bare, start, end = pairs[held]
+            if end > start and target + literal_score(literal) >= NEEDED_SCORE + 1.5 * (bare and literal.isalpha()):
+                found.add((start, end))
+    return sorted(found)
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
