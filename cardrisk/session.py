@@ -50,15 +50,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
-    _written[id(table)] = (table, path)
+    table._stored_at = path
     return table
 
 
-_written: dict[int, tuple[DataFrame, str]] = {}
-
-
 def discard(table: DataFrame) -> None:
     """Delete a table that :func:`stored` returned in this run, once nothing reads it any more."""
-    _, path = _written.pop(id(table))
-    folder = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(table._stored_at)
     folder.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -8,8 +8,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import types as T
 
-from cardrisk.session import fresh_path
-from cardrisk.sources.sinks import KEY_BUCKET, MissingTableError, append_to_table, create_table, upsert_by_key
+from cardrisk.session import discard, fresh_path, stored
+from cardrisk.sources.sinks import KEY_BUCKET, MissingTableError, append_to_table, create_table, path_exists, upsert_by_key
 
 SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
 
@@ -135,3 +135,11 @@ def test_rejected_blacklist_lines_and_metric_reports_are_reported(spark, data_di
     assert reported and published + len(reported) == reports
     assert all(r.reason in ("empty_metric", "bad_metric_value", "bad_test_time") for r in reported)
     assert spark.read.parquet(log).count() == published
+
+
+def test_a_stored_table_can_be_discarded(spark):
+    table = stored(spark.range(3), "short-lived")
+    folder = table.inputFiles()[0].rsplit("/", 1)[0]
+    assert table.count() == 3 and path_exists(spark, folder)
+    discard(table)
+    assert not path_exists(spark, folder)
