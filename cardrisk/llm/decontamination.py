@@ -2,12 +2,13 @@
 
 A seed is a fixed mask over a run of words that ignores some positions, so a passage with
 a few substituted words still shares seeds with its benchmark item. Seeds of both sides are
-joined; each hit fixes an alignment, along which the words are compared.
+joined; each hit fixes an alignment, along which the words around it are compared. Texts are
+compared in short pieces, so a text that repeats an item many times costs no more than its length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -20,19 +21,22 @@ from cardrisk.session import stored
 
 # 1: the word counts, 0: any word. However the substitutions that the overlap rule accepts are placed, one mask avoids them.
 MASKS = ("1101111", "111010011", "11100100011")
-SHORTEST_ITEM = 12
+# Shorter items are found only whole: with a substituted word they can't be told from chance.
+SHORTEST_EDITED_ITEM = 12
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+PIECE_WORDS = 256
 OVERLAP_WORDS = 20
 OVERLAP_SHARE = 0.8
 FILTER_BITS = 25
 
 
-def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def seeds(words: np.ndarray, masks: Sequence[str] = MASKS) -> tuple[np.ndarray, np.ndarray]:
     """Seed hashes of a word sequence under every mask, and where each begins."""
     found, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for number, mask in enumerate(MASKS):
+    for mask in masks:
         count = len(words) - len(mask) + 1
         if count > 0:
-            total = np.full(count, number + 1, np.uint64)
+            total = np.full(count, int(mask, 2), np.uint64)
             for i in (i for i, kept in enumerate(mask) if kept == "1"):
                 total = total * np.uint64(0x9E3779B97F4A7C15) + words[i:i + count]
             found.append(mixed(total))
@@ -40,17 +44,25 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.concatenate(places)
 
 
-def _seed_rows(texts: DataFrame, key: str, allowed=None, least: int = 0) -> DataFrame:
-    """``key, seed, place`` of seeds in texts of ``least`` words or more, or of those that ``allowed`` may contain."""
+def whole_seeds(words: np.ndarray, lengths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Seeds of all runs of the given lengths with every word counting, each at its first place only."""
+    found, places = seeds(words, ["1" * length for length in lengths])
+    found, first = np.unique(found, return_index=True)
+    return found, places[first]
+
+
+def item_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds by which a benchmark item is found: a short item has one, made of all its words."""
+    return seeds(words) if len(words) >= SHORTEST_EDITED_ITEM else whole_seeds(words, [len(words)] if len(words) else [])
+
+
+def _seed_rows(texts: DataFrame, key: str, find: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """``key, seed, place`` of the seeds that ``find`` gives for the words of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, hashes, places = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = word_hashes(text.as_py() or b"")
-                seed, place = seeds(words if len(words) >= least else words[:0])
-                if allowed is not None:
-                    hit = _may_contain(allowed.value, seed)
-                    seed, place = seed[hit], place[hit]
+                seed, place = find(word_hashes(text.as_py() or b""))
                 keys += [name] * len(seed)
                 hashes.append(seed)
                 places.append(place)
@@ -60,6 +72,26 @@ def _seed_rows(texts: DataFrame, key: str, allowed=None, least: int = 0) -> Data
     return texts.select(key, F.col("text").cast("binary")).mapInArrow(run, f"{key} long, seed long, place long")
 
 
+def _pieces(texts: DataFrame) -> DataFrame:
+    """``text_key, piece, begin, words``: the word hashes of each text from ``begin`` on.
+
+    Pieces hold ``PIECE_WORDS`` words and a whole window more on both sides.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                words = word_hashes(text.as_py() or b"")
+                starts = range(0, len(words), PIECE_WORDS)
+                begins = [max(0, start - OVERLAP_WORDS) for start in starts]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name] * len(starts), pa.int64()), pa.array(range(len(starts)), pa.int64()), pa.array(begins, pa.int64()),
+                     pa.array([words[begin:start + PIECE_WORDS + OVERLAP_WORDS].tobytes() for begin, start in zip(begins, starts)],
+                              pa.binary())],
+                    ["text_key", "piece", "begin", "words"])
+    return (texts.select("text_key", F.col("text").cast("binary"))
+            .mapInArrow(run, "text_key long, piece long, begin long, words binary"))
+
+
 def _filter_places(seed):
     """Two bit positions for each seed, counted from 1: its upper and its lower bits."""
     return F.array(F.shiftrightunsigned(seed, 64 - FILTER_BITS) + 1, seed.bitwiseAND((1 << FILTER_BITS) - 1) + 1)
@@ -99,27 +131,36 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Texts of ``docs`` that hold a passage of ``benchmark``: ``text_key, items, best_overlap``.
 
     ``text_key`` is the xxhash64 of the text, so exact copies share a row. An item is in a text if,
-    along a seed hit, at least ``OVERLAP_SHARE`` of ``OVERLAP_WORDS`` consecutive words agree (of all
-    words of a shorter item). Items under ``SHORTEST_ITEM`` words can't be told from chance and never match.
+    around a seed hit, at least ``OVERLAP_SHARE`` of ``OVERLAP_WORDS`` consecutive words agree (of all
+    words of a shorter item). Items under ``SHORTEST_EDITED_ITEM`` words must stand in the text whole;
+    items without words never match.
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text").dropna()
-    item_seeds = stored(_seed_rows(items, "item_id", least=SHORTEST_ITEM).withColumnRenamed("place", "item_place"), "benchmark-seeds")
-    allowed = spark.sparkContext.broadcast(_seed_filter(item_seeds))
+    known = stored(_seed_rows(items, "item_id", item_seeds).withColumnRenamed("place", "item_place"), "benchmark-seeds")
+    marked = spark.sparkContext.broadcast(_seed_filter(known))
+    short = [row.words for row in items.select(F.regexp_count("text", F.lit(WORD)).alias("words")).distinct().collect()
+             if 0 < row.words < SHORTEST_EDITED_ITEM]
+
+    def known_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        seed, place = map(np.concatenate, zip(seeds(words), whole_seeds(words, short)))
+        hit = _may_contain(marked.value, seed)
+        return seed[hit], place[hit]
+
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
-    hits = _seed_rows(texts, "text_key", allowed)
-    aligned = stored(hits.join(item_seeds, "seed")
-                     .select("text_key", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct(), "alignments")
+    aligned = stored(_seed_rows(texts, "text_key", known_seeds).join(known, "seed")
+                     .select("text_key", F.floor(F.col("place") / PIECE_WORDS).alias("piece"), "item_id",
+                             (F.col("place") - F.col("item_place")).alias("shift")).distinct(), "alignments")
+    pieces = _pieces(texts.join(aligned.select("text_key").distinct(), "text_key", "left_semi")).dropDuplicates(["text_key", "piece"])
 
     @F.pandas_udf("double")
-    def agreed(texts: pd.Series, items: pd.Series, shifts: pd.Series) -> pd.Series:
-        words = {}
-        for text in {*texts, *items}:
-            words[text] = word_hashes(text)
-        return pd.Series([overlap(words[a], words[b], s) for a, b, s in zip(texts, items, shifts)], dtype="float64")
-
-    matched = (aligned.join(texts, "text_key").join(items.withColumnRenamed("text", "item"), "item_id")
-               .withColumn("overlap", agreed(F.col("text").cast("binary"), F.col("item").cast("binary"), "shift"))
+    def agreed(pieces: pd.Series, begins: pd.Series, items: pd.Series, shifts: pd.Series) -> pd.Series:
+        words = {item: word_hashes(item) for item in set(items)}
+        return pd.Series([overlap(np.frombuffer(piece, np.uint64), words[item], shift - begin)
+                          for piece, begin, item, shift in zip(pieces, begins, items, shifts)], dtype="float64")
+
+    matched = (aligned.join(pieces, ["text_key", "piece"]).join(items.withColumnRenamed("text", "item"), "item_id")
+               .withColumn("overlap", agreed("words", "begin", F.col("item").cast("binary"), "shift"))
                .where(F.col("overlap") >= OVERLAP_SHARE))
     return stored(matched.groupBy("text_key").agg(F.array_sort(F.collect_set("item_id")).alias("items"),
                                                   F.max("overlap").alias("best_overlap")), "leaks")

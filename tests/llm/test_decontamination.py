@@ -13,6 +13,8 @@ from cardrisk.llm.decontamination import MASKS, contaminated_documents, drop_con
 def slow_leak(text, item):
     a, b = (re.findall(r"[^\W_]+", t.lower()) for t in (text or "", item))
     width = min(20, len(b))
+    if len(b) < 12:
+        return bool(b) and any(a[i:i + len(b)] == b for i in range(len(a)))
     for shift in range(-len(b), len(a)):
         equal = [0 <= i + shift < len(a) and a[i + shift] == w for i, w in enumerate(b)]
         if any(sum(equal[i:i + width]) >= 0.8 * width for i in range(len(b) - width + 1)):
@@ -53,3 +55,16 @@ def test_every_accepted_substitution_leaves_a_seed():
         for changed in itertools.combinations(range(width), width - math.ceil(0.8 * width)):
             assert any(all(mask[i - start] == "0" for i in changed if 0 <= i - start < len(mask))
                        for mask in MASKS for start in range(width - len(mask) + 1)), (width, changed)
+
+
+def test_short_items_and_many_repeats_in_one_text(spark, documents):
+    rng = random.Random(5)
+    long_item = " ".join(f"v{rng.randrange(10**6)}" for _ in range(40))
+    items = [(0, long_item), (1, "only Five words, in order"), (2, "unique"), (3, "... !"), (4, "")]
+    filler = [f"f{i % 700}" for i in range(3000)]
+    texts = [None, "", f"{long_item} pad " * 1500, "said: only five WORDS in order!", "only five words out of order", "a unique word",
+             " ".join([*filler, *long_item.split()[7:30], *filler]), " ".join([*filler[:250], *long_item.split()[:20], "end"])]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = contaminated_documents(documents(list(enumerate(texts))), benchmark).collect()
+    assert {r.doc_id: r["items"] for r in found} == {
+        i: [n for n, item in items if slow_leak(text[:40000] if text else text, item)] or None for i, text in enumerate(texts)}
