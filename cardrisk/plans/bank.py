@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.functions.dates import compact_date, iso_week, iso_weekday
-from cardrisk.operators import experiments, monitoring, quality, stats, velocity
+from cardrisk.operators import changepoints, experiments, monitoring, quality, sketches, stats, velocity
 from cardrisk.plans.sql_fragments import DISTINCT_TXNS_SQL, compact_date_sql
 from cardrisk.session import fresh_path, stored
 from cardrisk.sources.tables import read_table
@@ -94,6 +94,22 @@ def account_velocity_features(spark: SparkSession, folder: str) -> DataFrame:
     return velocity.account_velocity(_txns(spark, folder))
 
 
+def spend_changepoints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's history divided into periods of steady spending, to see when its level changed for good."""
+    return changepoints.spend_changepoints(_txns(spark, folder))
+
+
+def daily_sketch_store(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Active accounts and typical amounts of the last 1, 7, 30 and 365 days, as of every day with transactions.
+
+    The days' summaries are put into the folder ``store`` (a new one below the shared folder without it),
+    and the ranges are read from there.
+    """
+    store = store or fresh_path(spark, "daily-sketches")
+    sketches.store_days(sketches.daily_sketches(_txns(spark, folder)), store)
+    return sketches.combined_ranges(sketches.read_store(spark, store))
+
+
 def duplicate_bank_txns(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction ids stored more than once and whether the copies agree."""
     return quality.duplicate_bank_txns(_txns(spark, folder))

@@ -10,8 +10,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardrisk.operators.bursts import MIN_USES
 from cardrisk.plans import evaluation
 from cardrisk.plans.scoring import append_results, run_scoring_batch, score_messages_job
 from cardrisk.schemas import FRAUD_REPORT_SCHEMA, METRIC_TABLE_SCHEMA, RESULT_SCHEMA, SCORED_SCHEMA
@@ -40,6 +42,13 @@ LATEST_SCHEMA = T.StructType([
     T.StructField("test_id", T.StringType()), T.StructField("test_time", T.StringType()),
     T.StructField("messages", T.LongType()),
 ])
+USES_SCHEMA = T.StructType([
+    T.StructField("card_id", T.LongType()), T.StructField("trans_id", T.LongType()), T.StructField("used_at", T.TimestampType()),
+])
+BURSTS_SCHEMA = T.StructType([
+    T.StructField("card_id", T.LongType()), T.StructField("started_at", T.TimestampType()),
+    T.StructField("ended_at", T.TimestampType()), T.StructField("uses", T.LongType()),
+])
 
 
 # Key buckets of the label table, so each micro-batch's upsert rewrites only touched buckets.
@@ -136,6 +145,15 @@ def fraud_report_stream_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _read(spark, labels)
 
 
+def card_burst_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cards used three times or more with at most an hour between uses, from the message log as a stream."""
+    base = fresh_path(spark, "card-bursts")
+    uses = _table(spark, base, "uses", USES_SCHEMA)
+    alerts = _table(spark, base, "alerts", BURSTS_SCHEMA, ("card_id",))
+    jobs.await_all(jobs.card_burst_alerts_stream(spark, sf_dir, uses, alerts, f"{base}/checkpoint", glob="txn_messages.parquet"))
+    return _read(spark, alerts).where(F.col("uses") >= MIN_USES)
+
+
 def metric_stream_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = fresh_path(spark, "metric-latest")
     latest = _table(spark, base, "latest", LATEST_SCHEMA)

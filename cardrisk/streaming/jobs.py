@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardrisk.functions.features import SHIPPED_CONSTANTS, FeatureConstants, make_features
 from cardrisk.functions.scoring import load_release
-from cardrisk.operators import evaluation, models, monitoring
+from cardrisk.operators import bursts, evaluation, models, monitoring
 from cardrisk.operators.experiments import assign_hash, group_of
 from cardrisk.plans.messages import metric_rows
 from cardrisk.plans.scoring import decodable, quarantine_rows, score_records, to_result_rows
@@ -187,6 +187,33 @@ def fraud_report_stream_merge(spark: SparkSession, reports_path: str, label_tabl
     return _start(labels, checkpoint, trigger, _upsert_batches(label_table, ["trans_id"]), mode="update")
 
 
+def card_burst_alerts_stream(spark: SparkSession, log_path: str, uses_table: str, alerts_table: str, checkpoint: str,
+                             glob: str | None = None, gap_seconds: int = bursts.BURST_GAP_SECONDS,
+                             min_uses: int = bursts.MIN_USES, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Keep ``alerts_table`` at the bursts of quick card uses, from the batch in which a burst reaches ``min_uses``.
+
+    Each micro-batch adds its uses to ``uses_table`` and replaces the alerts of the cards it holds, so a late
+    message lengthens, moves or joins bursts. A use that a replayed batch adds again counts once. Besides
+    alerts the table holds the latest burst of every card; readers select those of ``min_uses`` or more.
+    """
+    require_table(spark, uses_table)
+    require_table(spark, alerts_table)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        uses = bursts.card_uses(batch).persist()
+        try:
+            append_to_table(uses, uses_table)
+            batch.sparkSession.catalog.refreshTable(uses_table)
+            history = batch.sparkSession.table(uses_table).join(uses.select("card_id").distinct(), "card_id", "left_semi")
+            found = bursts.card_bursts(history, gap_seconds)
+            upsert_by_key(bursts.alerts_and_latest(found, min_uses), alerts_table, ["card_id"], tag=f"b{batch_id}")
+        finally:
+            uses.unpersist()
+
+    decoded = decode_transactions(read_log_stream(spark, log_path, glob), ("message_id", "publish_time"))
+    return _start(decodable(decoded).select("card_id", "trans_id", "publish_time"), checkpoint, trigger, write)
+
+
 def metric_stream_latest(spark: SparkSession, log_path: str, latest_table: str, checkpoint: str,
                          glob: str | None = None, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """The latest value of each metric per model name and version, updated in place."""

@@ -65,6 +65,12 @@ def _fraud_labels(spark, args, trigger, checkpoint):
     return jobs.fraud_report_stream_merge(spark, args.source, args.sink, checkpoint, glob=args.glob, trigger=trigger)
 
 
+def _card_bursts(spark, args, trigger, checkpoint):
+    if not args.uses:
+        raise SystemExit("card_bursts needs --uses")
+    return jobs.card_burst_alerts_stream(spark, args.source, args.uses, args.sink, checkpoint, glob=args.glob, trigger=trigger)
+
+
 def _latest_metrics(spark, args, trigger, checkpoint):
     return jobs.metric_stream_latest(spark, args.source, args.sink, checkpoint, glob=args.glob, trigger=trigger)
 
@@ -81,6 +87,7 @@ JOBS: dict[str, Callable] = {
     "log_metrics": _log_metrics,
     "windowed_counts": _windowed_counts,
     "fraud_labels": _fraud_labels,
+    "card_bursts": _card_bursts,
     "latest_metrics": _latest_metrics,
     "hot_reload": _hot_reload,
 }
@@ -93,6 +100,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--sink", required=True, help="existing table (or, for hot_reload, an output folder)")
     p.add_argument("--glob", help="only read source files matching this pattern")
     p.add_argument("--quarantine", help="existing table for undecodable payloads")
+    p.add_argument("--uses", help="existing table in which card_bursts keeps the uses of all cards")
     p.add_argument("--releases", help="model_releases Parquet table")
     p.add_argument("--release-id", type=int, default=1)
     p.add_argument("--blacklist-lines", help="blacklist_lines Parquet table")
