@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardrisk.functions.dates import compact_date, compact_date_prefix
+from cardrisk.operators.arrivals import update_records
 from cardrisk.operators.bursts import MIN_USES
+from cardrisk.operators.flatten import flatten_tables
 from cardrisk.plans import evaluation
 from cardrisk.plans.scoring import append_results, run_scoring_batch, score_messages_job
 from cardrisk.schemas import FRAUD_REPORT_SCHEMA, METRIC_TABLE_SCHEMA, RESULT_SCHEMA, SCORED_SCHEMA
 from cardrisk.session import fresh_path
 from cardrisk.sources.sinks import KEY_BUCKET, append_to_table, create_table
-from cardrisk.sources.tables import read_table
+from cardrisk.sources.tables import read_bank_tables, read_table
 from cardrisk.streaming import jobs
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -101,6 +104,23 @@ def fill_ground_truth(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.fill_ground_truth(spark, sf_dir, results)
 
 
+def incremental_flatten(spark: SparkSession, sf_dir: str, cutoff: str = "1999-07-01", table: str | None = None) -> DataFrame:
+    """Add what is dated from ``cutoff`` on, or has no real date, to a table of flattened records.
+
+    Without ``table``, a new one is first loaded with the records of everything dated earlier. Returns
+    the records added and removed.
+    """
+    tables = read_bank_tables(spark, sf_dir)
+    dates = {"bank_txns": compact_date(F.col("date")), "cards": compact_date_prefix(F.col("issued")),
+             "loans": compact_date(F.col("date"))}
+    arrived = {name: F.coalesce(date >= F.lit(cutoff).cast("date"), F.lit(True)) for name, date in dates.items()}
+    if table is None:
+        earlier = flatten_tables(tables | {name: tables[name].where(~new) for name, new in arrived.items()})
+        table = _table(spark, fresh_path(spark, "flattened"), "records", earlier.schema, ("trans_id",))
+        append_to_table(earlier, table)
+    return update_records(table, tables, arrived)
+
+
 def _registry(spark: SparkSession, sf_dir: str) -> str:
     """A registry table holding the releases of the folder, to which jobs append new ones."""
     releases = read_table(spark, sf_dir, "model_releases")
