@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.functions.dates import compact_date, iso_week, iso_weekday
-from cardrisk.operators import changepoints, experiments, monitoring, quality, sketches, stats, velocity
+from cardrisk.operators import changepoints, experiments, monitoring, outliers, quality, sketches, stats, velocity
 from cardrisk.plans.sql_fragments import DISTINCT_TXNS_SQL, compact_date_sql
 from cardrisk.session import fresh_path, stored
 from cardrisk.sources.tables import read_table
@@ -94,6 +94,11 @@ def account_velocity_features(spark: SparkSession, folder: str) -> DataFrame:
     return velocity.account_velocity(_txns(spark, folder))
 
 
+def account_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments of more than ten times what their account had usually spent on earlier days."""
+    return outliers.amount_outliers(_txns(spark, folder))
+
+
 def spend_changepoints(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's history divided into periods of steady spending, to see when its level changed for good."""
     return changepoints.spend_changepoints(_txns(spark, folder))
@@ -174,6 +179,22 @@ FROM t WHERE day IS NOT NULL
 UNION ALL SELECT trans_id, account_id, NULL, NULL, NULL, NULL, NULL, NULL FROM t WHERE day IS NULL
 """
 
+AMOUNT_OUTLIERS_SQL = f"""
+WITH s AS ({_SPENDING}),
+history AS (
+  SELECT d.account_id, d.day, list_sort(list(h.amount)) AS amounts, count(*) AS earlier
+  FROM (SELECT DISTINCT account_id, day FROM s) d JOIN s h ON h.account_id = d.account_id AND h.day < d.day
+  GROUP BY 1, 2 HAVING count(*) >= 10
+),
+usual AS (
+  SELECT account_id, day, earlier,
+    CAST((amounts[(earlier + 1) // 2] + amounts[earlier // 2 + 1]) * 0.5 AS DECIMAL(20, 5)) AS median
+  FROM history
+)
+SELECT trans_id, account_id, day, amount, median, earlier FROM s JOIN usual USING (account_id, day)
+WHERE median > 0 AND amount > 10 * median
+"""
+
 _HASH = """
 (SELECT ((32 + list_sum(list_transform(range(32), lambda i: (32 - i) * CAST(('0x' || substr(h, 2 * i + 1, 2)) AS INTEGER)))) % 65521) * 65536
         + 1 + list_sum(list_transform(range(32), lambda i: CAST(('0x' || substr(h, 2 * i + 1, 2)) AS INTEGER)))

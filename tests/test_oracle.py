@@ -16,6 +16,7 @@ CASES = {
     "account_daily_spend": (bank.account_daily_spend, bank.ACCOUNT_DAILY_SPEND_SQL),
     "per_account_spend_ratio": (bank.per_account_spend_ratio, bank.PER_ACCOUNT_SPEND_RATIO_SQL),
     "account_velocity_features": (bank.account_velocity_features, bank.ACCOUNT_VELOCITY_SQL),
+    "account_amount_outliers": (bank.account_amount_outliers, bank.AMOUNT_OUTLIERS_SQL),
     "experiment_hash": (bank.experiment_hash, bank.EXPERIMENT_HASH_SQL),
     "experiment_split": (bank.experiment_split, bank.EXPERIMENT_SPLIT_SQL),
     "experiment_balance_check": (bank.experiment_balance_check, bank.EXPERIMENT_BALANCE_CHECK_SQL),
