@@ -22,7 +22,7 @@ from cardrisk.plans.scoring import append_results, run_scoring_batch, score_mess
 from cardrisk.schemas import FRAUD_REPORT_SCHEMA, METRIC_TABLE_SCHEMA, RESULT_SCHEMA, SCORED_SCHEMA
 from cardrisk.session import fresh_path
 from cardrisk.sources.sinks import KEY_BUCKET, append_to_table, create_table
-from cardrisk.sources.tables import read_bank_tables, read_table
+from cardrisk.sources.tables import read_bank_tables, read_table, stream_path
 from cardrisk.streaming import jobs
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -76,8 +76,8 @@ def score_transaction_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     results = _table(spark, base, "results", SCORED_SCHEMA)
     quarantine = _table(spark, base, "quarantine", QUARANTINE_SCHEMA)
     jobs.await_all(jobs.score_transaction_stream(
-        spark, sf_dir, read_table(spark, sf_dir, "blacklist_lines"), read_table(spark, sf_dir, "model_releases"),
-        results, f"{base}/checkpoint", quarantine, glob="txn_messages.parquet"))
+        spark, stream_path(sf_dir, "txn_messages"), read_table(spark, sf_dir, "blacklist_lines"),
+        read_table(spark, sf_dir, "model_releases"), results, f"{base}/checkpoint", quarantine))
     return _read(spark, results)
 
 
@@ -143,8 +143,8 @@ def log_metric_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = fresh_path(spark, "metric-stream")
     metrics = _table(spark, base, "metrics", METRIC_TABLE_SCHEMA)
     quarantine = _table(spark, base, "quarantine", QUARANTINE_SCHEMA)
-    jobs.await_all(jobs.log_metric_stream(spark, sf_dir, metrics, f"{base}/checkpoint", quarantine,
-                                          glob="metric_messages.parquet"))
+    jobs.await_all(jobs.log_metric_stream(spark, stream_path(sf_dir, "metric_messages"), metrics, f"{base}/checkpoint",
+                                          quarantine))
     return _read(spark, metrics)
 
 
@@ -152,16 +152,15 @@ def windowed_message_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = fresh_path(spark, "window-counts")
     counts = _table(spark, base, "counts", COUNTS_SCHEMA)
     jobs.await_all(jobs.windowed_message_counts_stream(
-        spark, sf_dir, read_table(spark, sf_dir, "blacklist_lines"), read_table(spark, sf_dir, "model_releases"),
-        counts, f"{base}/checkpoint", glob="txn_messages.parquet"))
+        spark, stream_path(sf_dir, "txn_messages"), read_table(spark, sf_dir, "blacklist_lines"),
+        read_table(spark, sf_dir, "model_releases"), counts, f"{base}/checkpoint"))
     return _read(spark, counts)
 
 
 def fraud_report_stream_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = fresh_path(spark, "label-stream")
     labels = _table(spark, base, "labels", LABEL_SCHEMA, ("trans_id",))
-    jobs.await_all(jobs.fraud_report_stream_merge(spark, sf_dir, labels, f"{base}/checkpoint",
-                                                  glob="fraud_reports.parquet"))
+    jobs.await_all(jobs.fraud_report_stream_merge(spark, stream_path(sf_dir, "fraud_reports"), labels, f"{base}/checkpoint"))
     return _read(spark, labels)
 
 
@@ -170,15 +169,14 @@ def card_burst_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = fresh_path(spark, "card-bursts")
     uses = _table(spark, base, "uses", USES_SCHEMA)
     alerts = _table(spark, base, "alerts", BURSTS_SCHEMA, ("card_id",))
-    jobs.await_all(jobs.card_burst_alerts_stream(spark, sf_dir, uses, alerts, f"{base}/checkpoint", glob="txn_messages.parquet"))
+    jobs.await_all(jobs.card_burst_alerts_stream(spark, stream_path(sf_dir, "txn_messages"), uses, alerts, f"{base}/checkpoint"))
     return _read(spark, alerts).where(F.col("uses") >= MIN_USES)
 
 
 def metric_stream_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = fresh_path(spark, "metric-latest")
     latest = _table(spark, base, "latest", LATEST_SCHEMA)
-    jobs.await_all(jobs.metric_stream_latest(spark, sf_dir, latest, f"{base}/checkpoint",
-                                             glob="metric_messages.parquet"))
+    jobs.await_all(jobs.metric_stream_latest(spark, stream_path(sf_dir, "metric_messages"), latest, f"{base}/checkpoint"))
     return _read(spark, latest)
 
 
@@ -186,8 +184,8 @@ def model_hot_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = fresh_path(spark, "hot-reload")
     out = f"{base}/scores"
     jobs.await_all(jobs.model_hot_reload_stream(
-        spark, sf_dir, lambda: read_table(spark, sf_dir, "model_releases"), out, f"{base}/checkpoint",
-        glob="txn_messages.parquet"))
+        spark, stream_path(sf_dir, "txn_messages"), lambda: read_table(spark, sf_dir, "model_releases"), out,
+        f"{base}/checkpoint"))
     return spark.read.parquet(out).drop("batch_id")
 
 
