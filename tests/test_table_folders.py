@@ -23,3 +23,9 @@ def parts(spark, small, tmp_path_factory) -> str:
 def test_a_folder_of_files_gives_the_rows_of_one_file(spark, small, parts, job):
     whole = Counter(map(tuple, job(spark, small).collect()))
     assert whole and Counter(map(tuple, job(spark, parts).collect())) == whole
+
+
+def test_release_usage_counts_every_file_of_a_folder(spark, small, parts):
+    counts = [set(streams.model_release_usage(spark, folder).select("day", "release_id", "messages").collect())
+              for folder in (small, parts)]
+    assert counts[0] and counts[0] == counts[1]
