@@ -182,15 +182,18 @@ def _encode_batches(name: str, passthrough: Sequence[str]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pyarrow
+        from pyarrow import compute
 
         cls = build()
         for batch in batches:
-            columns = [batch.column(f).to_pylist() for f in names]
-            payloads = []
-            for row in range(batch.num_rows):
-                values = {f: col[row] for f, col in zip(names, columns) if col[row] is not None}
-                payloads.append(cls(**values).SerializePartialToString())
-            arrays = [batch.column(c) for c in passthrough] + [pyarrow.array(payloads, type=pyarrow.binary())]
+            # A message is its fields one after the other, so each distinct value of a column is encoded once.
+            parts = []
+            for f in names:
+                column = batch.column(f).dictionary_encode()
+                encoded = [cls(**{f: value}).SerializePartialToString() for value in column.dictionary.to_pylist()]
+                parts.append(pyarrow.array(encoded, type=pyarrow.binary()).take(column.indices))
+            payloads = compute.binary_join_element_wise(*parts, b"", null_handling="replace", null_replacement=b"")
+            arrays = [batch.column(c) for c in passthrough] + [payloads]
             yield pyarrow.RecordBatch.from_arrays(arrays, names=[*passthrough, "payload"])
 
     return run

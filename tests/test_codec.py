@@ -6,12 +6,14 @@ import decimal
 import math
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.plans.records import records
 from cardrisk.plans.scoring import decodable, decoded_messages
 from cardrisk.schemas import RECORD_COLUMNS, RECORD_FIELDS
+from cardrisk.sources import protobuf_codec
 from cardrisk.sources.protobuf_codec import (MALFORMED, MISSING_REQUIRED, decode_metrics, decode_transactions,
                                              encode_metrics, encode_transactions, wire_defaults)
 from cardrisk.sources.tables import read_table
@@ -162,3 +164,20 @@ def test_metric_report_tsv_reads_back_every_field_as_sent(spark, data_dir, table
     direct = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in METRIC_REPORT_COLUMNS))
     typed = sorted(map(repr, type_metric_reports(back).collect()))
     assert typed == sorted(map(repr, type_metric_reports(direct).collect()))
+
+
+def test_each_distinct_value_is_encoded_once(monkeypatch):
+    message, made = protobuf_codec.message_class(protobuf_codec.METRIC), []
+
+    def counted(**values):
+        made.append(values)
+        return message(**values)
+
+    monkeypatch.setattr(protobuf_codec, "_class_builder", lambda name: lambda: counted)
+    kinds = {"long": pa.int64(), "string": pa.string(), "float": pa.float64()}
+    given = {"metric": "auc", "metric_value": 0.5}
+    fields = protobuf_codec.wire_schema(protobuf_codec.METRIC)
+    batch = pa.RecordBatch.from_arrays([pa.array([given.get(n)] * 100, kinds[k]) for n, k in fields], names=[n for n, _ in fields])
+    [out] = protobuf_codec._encode_batches(protobuf_codec.METRIC, ())([batch])
+    assert len(made) == 2
+    assert set(out.column(0).to_pylist()) == {message(**given).SerializePartialToString()}
