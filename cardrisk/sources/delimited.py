@@ -25,6 +25,8 @@ _TXN_WRITE_OPTIONS = {
     "header": "true", "sep": ",", "quote": '"', "escape": '"', "nullValue": NULL_TOKEN, "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8",
 }
+# Quoted text may hold line breaks, so a file is read by one task, whatever its size.
+ROWS_PER_FILE = 250_000
 _TXN_READ_OPTIONS = {
     "header": "true", "sep": ",", "quote": '"', "escape": '"', "nullValue": _UNUSED_NULL, "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true",
@@ -33,8 +35,9 @@ _TXN_READ_OPTIONS = {
 
 
 def write_transactions_csv(records: DataFrame, path: str) -> None:
-    """Write records as the headered transactions CSV."""
-    records.select(*RECORD_COLUMNS).write.mode("errorifexists").options(**_TXN_WRITE_OPTIONS).csv(path)
+    """Write records as the headered transactions CSV, in files of at most ``ROWS_PER_FILE`` rows."""
+    (records.select(*RECORD_COLUMNS).write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE)
+     .options(**_TXN_WRITE_OPTIONS).csv(path))
 
 
 def read_csv_as_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
