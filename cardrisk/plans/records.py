@@ -74,7 +74,8 @@ def reconcile_message_log(spark: SparkSession, folder: str, log_path: str | None
     if path_exists(spark, log_path):
         log = log.unionByName(spark.read.schema(ENVELOPE_SCHEMA).parquet(log_path))
     messages = decodable(decoded_messages(log))
-    paired = stored(reconcile.paired_records(records(spark, folder), messages), "paired-records")
+    rows = read_table(spark, folder, "bank_txns").count() + log.count()
+    paired = stored(reconcile.paired_records(records(spark, folder), messages, rows), "paired-records")
     counts = stored(reconcile.match_counts(paired), "match-counts")
     append_messages(encode_transactions(reconcile.unpaired_records(paired)), log_path)
     return counts
