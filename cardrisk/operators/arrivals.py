@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.operators.flatten import flatten_tables
+from cardrisk.operators.reconcile import changed_records, paired_records
 from cardrisk.schemas import RECORD_COLUMNS
 from cardrisk.session import stored
 from cardrisk.sources.sinks import append_to_table, upsert_by_key
@@ -37,10 +38,10 @@ def update_records(table: str, tables: dict[str, DataFrame], arrived: dict[str,
     spark.catalog.refreshTable(table)
     held = spark.table(table).select(*RECORD_COLUMNS).join(affected.select("trans_id").distinct(), "trans_id", "left_semi").select(
         *RECORD_COLUMNS)
-    changes = stored(wanted.exceptAll(held).withColumn("change", F.lit("insert"))
-                     .unionByName(held.exceptAll(wanted).withColumn("change", F.lit("delete")))
-                     .select("change", *RECORD_COLUMNS), "record-changes")
+    rows = wanted.count() + spark.table(table).count()
+    changes = stored(changed_records(paired_records(wanted, held, rows)), "record-changes")
     rewritten = changes.where("change = 'delete'").select("trans_id").distinct()
-    append_to_table(changes.where("change = 'insert'").join(rewritten, "trans_id", "left_anti"), table)
+    # Rewriting comes first, so that it does not write the added records again.
     upsert_by_key(wanted.join(rewritten, "trans_id", "left_semi"), table, ["trans_id"])
+    append_to_table(changes.where("change = 'insert'").join(rewritten, "trans_id", "left_anti"), table)
     return changes

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators.arrivals import update_records
 from cardrisk.operators.flatten import flatten_tables
+from cardrisk.operators.reconcile import changed_records, paired_records
+from cardrisk.plans.records import flatten_transactions
 from cardrisk.plans.streams import incremental_flatten
 from cardrisk.session import fresh_path
 from cardrisk.sources.sinks import append_to_table, create_table
@@ -44,3 +46,9 @@ def test_rows_are_new_from_the_cutoff_on(spark, small):
     changes = incremental_flatten(spark, small, cutoff="1900-01-01")
     assert _counted(changes.drop("change")) == _counted(flatten_tables(read_bank_tables(spark, small)))
     assert changes.where("change = 'delete'").count() == 0
+
+
+def test_records_are_shuffled_once_to_find_changes(spark, small):
+    held = spark.read.parquet(flatten_transactions(spark, small).inputFiles()[0])
+    plan = changed_records(paired_records(held.where("trans_id % 2 = 0"), held, 100))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
